@@ -74,33 +74,69 @@ def ancestor_closure(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     return union_all(steps).select("seed_aoguid", "depth", *carried)
 
 
-def descendant_walk(nodes: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Distinct objects below each start, with the fewest steps reaching them.
-
-    ``starts`` has ``start_key`` and ``aoguid``; returns ``start_key, aoguid,
-    depth``.  Each round keeps only objects not reached before, so the
-    frontier shrinks and the walk ends on finite data.  A start that reaches
-    an object again only through a cycle still fails past ``max_depth``.
+def walk_edges(edges: DataFrame, starts: DataFrame, max_depth: int | None = MAX_DEPTH,
+               exclude_starts: bool = True) -> DataFrame:
+    """Breadth-first walk over ``edges`` (src, dst) from each start.
+
+    ``starts`` has ``start_key`` and ``node``; returns ``start_key, node,
+    depth`` with the fewest steps reaching each node.  Each round keeps only
+    nodes not reached before (and, with ``exclude_starts``, not the start),
+    so the walk ends on any finite graph.  Past ``max_depth`` rounds the job
+    fails.
     """
-    children = _partitioned(nodes.select("parentguid", "aoguid").distinct(), "parentguid")
-    frontier = starts.select("start_key", "aoguid", F.lit(0).alias("depth")).checkpoint(eager=True)
+    edges = _partitioned(edges.distinct(), "src")
+    seeds = starts.select("start_key", "node").distinct().checkpoint(eager=True)
+    frontier = seeds
     reached = []
     depth = 0
     while True:
-        step = (frontier.select("start_key", F.col("aoguid").alias("_down"))
-                .join(children, F.col("_down") == children["parentguid"])
-                .select("start_key", "aoguid").distinct()
-                .withColumn("depth", F.lit(depth + 1)))
-        seen = union_all([f.select("start_key", "aoguid") for f in [starts] + reached])
-        step = step.join(seen, ["start_key", "aoguid"], "left_anti")
-        step = step.checkpoint(eager=True)
+        step = (frontier.select("start_key", F.col("node").alias("_at"))
+                .join(edges, F.col("_at") == edges["src"])
+                .select("start_key", F.col("dst").alias("node")).distinct())
+        seen = [f.select("start_key", "node") for f in reached]
+        if exclude_starts:
+            seen.append(seeds)
+        if seen:
+            step = step.join(union_all(seen), ["start_key", "node"], "left_anti")
+        step = step.withColumn("depth", F.lit(depth + 1)).checkpoint(eager=True)
         if step.isEmpty():
             break
         depth += 1
-        if depth > max_depth:
-            raise HierarchyTooDeep(f"a child chain is longer than {max_depth} links")
+        if max_depth is not None and depth > max_depth:
+            raise HierarchyTooDeep(f"a chain is longer than {max_depth} links")
         reached.append(step)
-        frontier = step
+        frontier = step if exclude_starts else step.join(seeds, ["start_key", "node"], "left_anti")
     if not reached:
-        return starts.sparkSession.createDataFrame([], "start_key bigint, aoguid string, depth int")
+        return seeds.limit(0).withColumn("depth", F.lit(0))
     return union_all(reached)
+
+
+def child_edges(nodes: DataFrame) -> DataFrame:
+    """Links from an object to each active object directly below it."""
+    return nodes.select(F.col("parentguid").alias("src"), F.col("aoguid").alias("dst"))
+
+
+def parent_edges(nodes: DataFrame) -> DataFrame:
+    """Links from an object to each of its active parents."""
+    targets = nodes.select(F.col("aoguid").alias("dst")).distinct()
+    links = nodes.select(F.col("aoguid").alias("src"), F.col("parentguid").alias("dst"))
+    return links.join(targets, "dst", "left_semi").select("src", "dst")
+
+
+def descendant_walk(nodes: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Distinct active objects below each start with the fewest steps to them.
+
+    ``starts`` has ``start_key`` and ``aoguid``; returns ``start_key, aoguid,
+    depth``; the start itself is never listed.
+    """
+    found = walk_edges(child_edges(nodes), starts.select("start_key", F.col("aoguid").alias("node")),
+                       max_depth=max_depth)
+    return found.select("start_key", F.col("node").alias("aoguid"), "depth")
+
+
+def shortest_cycles(nodes: DataFrame) -> DataFrame:
+    """(aoguid, cycle_length) of objects that lead back to themselves."""
+    starts = nodes.select(F.col("aoguid").alias("start_key"), F.col("aoguid").alias("node")).distinct()
+    found = walk_edges(parent_edges(nodes), starts, max_depth=None, exclude_starts=False)
+    return (found.filter(F.col("start_key") == F.col("node"))
+            .groupBy(F.col("start_key").alias("aoguid")).agg(F.min("depth").cast("int").alias("cycle_length")))

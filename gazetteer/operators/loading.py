@@ -89,19 +89,19 @@ def classify_houses(raw: DataFrame) -> DataFrame:
             .withColumn("reason_column", F.when(F.col("stage") == "quarantined", wide)))
 
 
-def _typed(df: DataFrame, columns: list[str]) -> DataFrame:
+def typed(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[repaired_date(F.col(c), c).alias(c) if c in DATE_COLUMNS else F.col(c)
                        for c in columns])
 
 
 def loaded_addresses(classified: DataFrame) -> DataFrame:
     """Stored form of the address records that pass every rule."""
-    return _typed(classified.filter(F.col("stage") == "loaded"), ADDRESS_LOAD_COLUMNS)
+    return typed(classified.filter(F.col("stage") == "loaded"), ADDRESS_LOAD_COLUMNS)
 
 
 def loaded_houses(classified: DataFrame) -> DataFrame:
     """Stored form of the house records that pass every rule."""
-    return _typed(classified.filter(F.col("stage") == "loaded"), HOUSE_LOAD_COLUMNS)
+    return typed(classified.filter(F.col("stage") == "loaded"), HOUSE_LOAD_COLUMNS)
 
 
 def address_load(raw: DataFrame) -> DataFrame:

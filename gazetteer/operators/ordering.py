@@ -88,3 +88,21 @@ def positions_within(df: DataFrame, group_columns: list[str], order: list[Column
     return (numbered.join(firsts, group_columns)
             .withColumn(out, (F.col("_global") - F.col("_first") + 1).cast("int"))
             .drop("_global", "_first"))
+
+
+def top_k_per_group(df: DataFrame, group_columns: list[str], order: list[Column], k: int,
+                    out: str = "position", buckets: int = 64, salt: Column | None = None) -> DataFrame:
+    """The first k rows of each group in ``order``, numbered 1..k.
+
+    Two rounds: the top k inside each (group, bucket) and then inside each
+    group over at most k x buckets rows, so a huge group is cut down across
+    many tasks before any single task sees it.
+    """
+    from pyspark.sql import Window
+
+    salt = salt if salt is not None else F.xxhash64(*df.columns)
+    bucketed = df.withColumn("_bucket", F.pmod(salt, F.lit(buckets)))
+    local = Window.partitionBy(*group_columns, "_bucket").orderBy(*order)
+    pruned = bucketed.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group_columns).orderBy(*order)
+    return pruned.withColumn(out, F.row_number().over(final).cast("int")).filter(F.col(out) <= k)
