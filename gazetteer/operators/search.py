@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.functions.patterns import matches_literal
 from gazetteer.operators.ordering import ordered_positions
-from gazetteer.operators.search_tables import ADDRESS_ORDER, HOUSE_ORDER
+from gazetteer.operators.search_tables import address_order, house_order
 from gazetteer.schemas import RESULT_COLUMNS
 
 ADDRESS_KEYS = ["regioncode", "aolevel", "search_name", "aoguid"]
@@ -43,7 +43,7 @@ def _ranked(matches: DataFrame, order, keys: list[str], n: int | None) -> DataFr
 
 def search_addresses(address_search: DataFrame, pattern: str | None, n: int | None) -> DataFrame:
     """Up to n matching address rows in stored order, ranked from 1."""
-    ranked = _ranked(pattern_filter(address_search, pattern), ADDRESS_ORDER, ADDRESS_KEYS, n)
+    ranked = _ranked(pattern_filter(address_search, pattern), address_order(), ADDRESS_KEYS, n)
     return ranked.select(F.col("rank").cast("int").alias("rank"), *RESULT_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def _house_keys(df: DataFrame) -> DataFrame:
 def search_houses(house_search: DataFrame, pattern: str | None, n: int | None) -> DataFrame:
     """Up to n matching house rows in stored order, ranked from 1."""
     matches = _house_keys(pattern_filter(house_search, pattern))
-    ranked = _ranked(matches, HOUSE_ORDER, HOUSE_KEYS, n)
+    ranked = _ranked(matches, house_order(), HOUSE_KEYS, n)
     return ranked.select(F.col("rank").cast("int").alias("rank"), *RESULT_COLUMNS)
 
 

@@ -19,9 +19,15 @@ ADDRESS_SEARCH_COLUMNS = ["search_name", "addr_strucs", "house_struc", "aoguid",
 HOUSE_SEARCH_COLUMNS = ADDRESS_SEARCH_COLUMNS + ["house_sort"]
 HOUSE_KEY = ["aoguid", "regioncode", "housenum", "buildnum", "strucnum"]
 
-ADDRESS_ORDER = [F.asc_nulls_last(c) for c in ("regioncode", "aolevel", "search_name", "aoguid")]
-HOUSE_ORDER = [F.asc_nulls_last(c) for c in ("regioncode", "house_sort", "search_name", "aoguid")] + [
-    F.asc_nulls_last(F.col("house_struc")[f]) for f in ("housenum", "buildnum", "strucnum")]
+def address_order() -> list:
+    """Stored order of address rows: region, level, text, GUID, NULLs last."""
+    return [F.asc_nulls_last(c) for c in ("regioncode", "aolevel", "search_name", "aoguid")]
+
+
+def house_order() -> list:
+    """Stored order of house rows: region, house key, text, GUID, number parts."""
+    return [F.asc_nulls_last(c) for c in ("regioncode", "house_sort", "search_name", "aoguid")] + [
+        F.asc_nulls_last(F.col("house_struc")[f]) for f in ("housenum", "buildnum", "strucnum")]
 
 
 def address_search_build(paths: DataFrame) -> DataFrame:

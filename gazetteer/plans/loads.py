@@ -9,6 +9,7 @@ from gazetteer.functions.dates import date_class, repaired_date
 from gazetteer.functions.files import ADDRESS_PREFIX, HOUSE_PREFIX, file_kind, file_region, region_after
 from gazetteer.operators import loading
 from gazetteer.plans.registry import Registry
+from gazetteer.plans.registry_sql import LOAD_STAGE_CTES, REGISTRY_CTES, STAGE_COUNTS_SQL
 from gazetteer.schemas import (ADDRESS_COLUMNS, ADDRESS_QUARANTINE_WIDTHS, DATE_COLUMNS, HOUSE_COLUMNS,
                                TEXT_WIDTHS)
 from gazetteer.session import new_store
@@ -274,3 +275,132 @@ def release_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
                               loading.ADDRESS_LOAD_COLUMNS)
     return stored.select("aoid", "aoguid", "release_id", "livestatus", "actstatus", "aolevel",
                          "shortname", "offname", "parentguid", "regioncode")
+
+
+# Reference SQL (DuckDB) for the jobs above; see gazetteer.plans.registry_sql.
+ADDRESS_LOAD_SQL = REGISTRY_CTES + "SELECT * FROM address_load"
+HOUSE_LOAD_SQL = REGISTRY_CTES + "SELECT * FROM house_load"
+ABBREVIATION_LOAD_SQL = "SELECT CAST(recno AS BIGINT) AS seq, level, scname, socrname FROM socrbase"
+
+STALE_ROW_PURGE_SQL = """
+SELECT DISTINCT release_id, aoid, livestatus, actstatus,
+  NOT (livestatus IS NOT NULL AND actstatus IS NOT NULL AND livestatus <> 1 AND actstatus <> 1) AS kept
+FROM addrobj WHERE NOT is_deleted"""
+
+ACTIVE_FILTER_SQL = REGISTRY_CTES + """
+SELECT aoguid, count(*) AS total_rows,
+  count(*) FILTER (WHERE livestatus = 1 AND actstatus = 1) AS active_rows
+FROM address_load GROUP BY aoguid"""
+
+HOUSE_REGION_TAG_SQL = """
+SELECT DISTINCT release_id, houseid, source_file, substr(source_file, 6, 2) AS regioncode
+FROM house WHERE NOT is_deleted"""
+
+REGION_UNION_SQL = """
+SELECT release_id, source_file, substr(source_file, 7, 2) AS file_region,
+  count(*) FILTER (WHERE NOT is_deleted) AS rows,
+  count(*) FILTER (WHERE NOT is_deleted AND (regioncode IS NULL OR regioncode <> substr(source_file, 7, 2)))
+    AS foreign_rows,
+  count(*) FILTER (WHERE NOT is_deleted AND (regioncode IS NULL OR regioncode <> substr(source_file, 7, 2))) = 0
+    AS accepted
+FROM addrobj GROUP BY release_id, source_file
+UNION ALL
+SELECT release_id, source_file, substr(source_file, 6, 2), count(*) FILTER (WHERE NOT is_deleted), 0, true
+FROM house GROUP BY release_id, source_file"""
+
+
+def _date_audit_sql() -> str:
+    parts = []
+    for table in ("addrobj", "house"):
+        for c in DATE_COLUMNS:
+            parts.append(f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows_total,
+  count(*) FILTER (WHERE {c} IS NULL) AS rows_null,
+  count(*) FILTER (WHERE {c} = '1000-00-00') AS rows_placeholder,
+  count(*) FILTER (WHERE {c} <> '1000-00-00' AND regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND TRY_CAST({c} AS DATE) IS NOT NULL) AS rows_valid,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '1000-00-00'
+                   AND NOT (regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                            AND TRY_CAST({c} AS DATE) IS NOT NULL)) AS rows_other
+FROM {table} WHERE NOT is_deleted""")
+    return "\nUNION ALL".join(parts)
+
+
+DATE_REPAIR_AUDIT_SQL = _date_audit_sql()
+
+
+def _width_sql() -> str:
+    parts = []
+    for table, columns in (("addrobj", ADDRESS_COLUMNS), ("house", HOUSE_COLUMNS)):
+        for c in columns:
+            if c in TEXT_WIDTHS:
+                w = TEXT_WIDTHS[c]
+                parts.append(f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS violating_rows,
+  CAST(max(length({c})) AS INTEGER) AS max_length
+FROM {table} WHERE NOT is_deleted AND length({c}) > {w} HAVING count(*) > 0""")
+    return "\nUNION ALL".join(parts)
+
+
+FIELD_WIDTH_VIOLATIONS_SQL = _width_sql()
+
+INVALID_DATE_REPAIR_SQL = """
+SELECT DISTINCT table_name, release_id, record_id,
+  CASE WHEN startdate = '1000-00-00' THEN DATE '1970-01-01' ELSE CAST(startdate AS DATE) END AS startdate,
+  CASE WHEN enddate = '1000-00-00' THEN DATE '1970-01-01' ELSE CAST(enddate AS DATE) END AS enddate,
+  CASE WHEN updatedate = '1000-00-00' THEN DATE '1970-01-01' ELSE CAST(updatedate AS DATE) END AS updatedate
+FROM (SELECT 'addrobj' AS table_name, release_id, aoid AS record_id, startdate, enddate, updatedate
+      FROM addrobj WHERE NOT is_deleted
+      UNION ALL
+      SELECT 'house', release_id, houseid, startdate, enddate, updatedate FROM house WHERE NOT is_deleted)"""
+
+LOAD_QUARANTINE_SQL = LOAD_STAGE_CTES + """
+SELECT 'addrobj' AS table_name, release_id, source_file, aoid AS record_id,
+  CASE WHEN stage = 'rejected' AND (regioncode IS NULL OR regioncode <> file_region) THEN 'foreign_region'
+       WHEN stage = 'rejected' THEN 'rejected_file' ELSE 'too_wide' END AS reason,
+  CASE WHEN stage = 'quarantined' THEN wide_column END AS column_name
+FROM addr_stages WHERE stage IN ('rejected', 'quarantined')
+UNION ALL
+SELECT 'house', release_id, source_file, houseid, 'too_wide', wide_column
+FROM house_stages WHERE stage = 'quarantined'"""
+
+REGION_FILE_DISCOVERY_SQL = """
+SELECT f.release_id, f.source_file,
+  CASE WHEN regexp_full_match(upper(f.source_file), 'ADDROB.*\\.DBF') THEN 'address'
+       WHEN regexp_full_match(upper(f.source_file), 'HOUSE.*\\.DBF') THEN 'house' END AS kind,
+  CASE WHEN regexp_full_match(upper(f.source_file), 'ADDROB.*\\.DBF') THEN substr(f.source_file, 7, 2)
+       WHEN regexp_full_match(upper(f.source_file), 'HOUSE.*\\.DBF') THEN substr(f.source_file, 6, 2) END
+    AS regioncode,
+  r.kind AS release_kind
+FROM (SELECT DISTINCT release_id, source_file FROM addrobj
+      UNION SELECT DISTINCT release_id, source_file FROM house) f
+LEFT JOIN release_log r ON r.release_id = f.release_id"""
+
+ARCHIVE_REGION_EXTRACT_SQL = """
+SELECT release_id, source_file, 'address' AS kind, substr(source_file, 7, 2) AS regioncode, count(*) AS records
+FROM addrobj WHERE upper(source_file) LIKE 'ADDROB%' GROUP BY release_id, source_file
+UNION ALL
+SELECT release_id, source_file, 'house', substr(source_file, 6, 2), count(*)
+FROM house WHERE upper(source_file) LIKE 'HOUSE%' GROUP BY release_id, source_file"""
+
+FULL_RELEASE_LOAD_SQL = LOAD_STAGE_CTES.replace("FROM addrobj", "FROM (SELECT * FROM addrobj WHERE release_id = 1)").replace(
+    "FROM house h", "FROM (SELECT * FROM house WHERE release_id = 1) h") + f"""
+SELECT 'addrobj' AS table_name, file_region AS regioncode, {STAGE_COUNTS_SQL}
+FROM addr_stages GROUP BY file_region
+UNION ALL
+SELECT 'house', file_region, {STAGE_COUNTS_SQL} FROM house_stages GROUP BY file_region"""
+
+DELTA_RELEASE_APPEND_SQL = LOAD_STAGE_CTES + f"""
+SELECT release_id, 'addrobj' AS table_name, file_region AS regioncode, {STAGE_COUNTS_SQL}
+FROM addr_stages WHERE release_id >= 2 GROUP BY release_id, file_region
+UNION ALL
+SELECT release_id, 'house', file_region, {STAGE_COUNTS_SQL}
+FROM house_stages WHERE release_id >= 2 GROUP BY release_id, file_region"""
+
+RELEASE_UPSERT_MERGE_SQL = LOAD_STAGE_CTES + """
+SELECT aoid, aoguid, release_id, livestatus, actstatus, aolevel, shortname, offname, parentguid, regioncode
+FROM (SELECT *, row_number() OVER (PARTITION BY aoid ORDER BY release_id DESC) AS rn
+      FROM addr_stages
+      WHERE stage = 'loaded' OR (stage = 'purged' AND wide_column IS NULL))
+WHERE rn = 1
+  AND NOT (livestatus IS NOT NULL AND actstatus IS NOT NULL AND livestatus <> 1 AND actstatus <> 1)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.operators.hierarchy import shortest_cycles
 from gazetteer.plans.registry import Registry
+from gazetteer.plans.registry_sql import REGISTRY_CTES
 
 
 def _parent_links(reg: Registry) -> DataFrame:
@@ -150,3 +151,88 @@ def address_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     return (rows.groupBy("regioncode", F.size("addr_strucs").alias("parts"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("search_name").isNull(), 1)).alias("null_names")))
+
+
+# Reference SQL (DuckDB) for the jobs above; see gazetteer.plans.registry_sql.
+ORPHAN_ADDRESSES_SQL = REGISTRY_CTES + """
+SELECT a.aoguid, a.parentguid, min(a.aolevel) AS aolevel, min(a.regioncode) AS regioncode,
+  CASE WHEN EXISTS (SELECT 1 FROM address_load x WHERE x.aoguid = a.parentguid) THEN 'inactive'
+       ELSE 'missing' END AS reason
+FROM active a
+WHERE a.parentguid IS NOT NULL AND a.parentguid <> ''
+  AND NOT EXISTS (SELECT 1 FROM active p WHERE p.aoguid = a.parentguid)
+GROUP BY a.aoguid, a.parentguid"""
+
+HIERARCHY_CYCLES_SQL = REGISTRY_CTES + """,
+up(start, aoguid, steps) AS (
+  SELECT a.aoguid, p.aoguid, 1 FROM nodes a JOIN nodes p ON p.aoguid = a.parentguid
+  UNION
+  SELECT u.start, p.aoguid, u.steps + 1 FROM up u JOIN nodes c ON c.aoguid = u.aoguid
+  JOIN nodes p ON p.aoguid = c.parentguid WHERE u.steps < 64 AND u.aoguid <> u.start
+)
+SELECT start AS aoguid, CAST(min(steps) AS INTEGER) AS cycle_length FROM up WHERE aoguid = start GROUP BY start"""
+
+DUPLICATE_ACTIVE_GUIDS_SQL = REGISTRY_CTES + """
+SELECT aoguid, count(*) AS active_rows, count(DISTINCT aoid) AS distinct_aoids,
+  count(DISTINCT offname) AS distinct_names, list_sort(list(DISTINCT release_id)) AS release_ids
+FROM active GROUP BY aoguid HAVING count(*) >= 2"""
+
+ORPHAN_HOUSES_SQL = REGISTRY_CTES + """
+SELECT h.aoguid, h.regioncode, h.housenum, h.buildnum, h.strucnum, h.record_count,
+  CASE WHEN EXISTS (SELECT 1 FROM address_load x WHERE x.aoguid = h.aoguid) THEN 'inactive' ELSE 'missing' END
+    AS reason
+FROM house_dedup h WHERE NOT EXISTS (SELECT 1 FROM active a WHERE a.aoguid = h.aoguid)"""
+
+LEVEL_INVERSIONS_SQL = REGISTRY_CTES + """
+SELECT DISTINCT c.aoguid, c.aolevel AS child_level, p.aoguid AS parent_aoguid, p.aolevel AS parent_level
+FROM active c JOIN active p ON p.aoguid = c.parentguid
+WHERE c.aolevel IS NOT NULL AND p.aolevel IS NOT NULL AND p.aolevel > c.aolevel"""
+
+REGION_CROSSING_LINKS_SQL = REGISTRY_CTES + """
+SELECT DISTINCT c.aoguid, c.regioncode, p.aoguid AS parent_aoguid, p.regioncode AS parent_regioncode
+FROM active c JOIN active p ON p.aoguid = c.parentguid
+WHERE NOT coalesce(c.regioncode = p.regioncode, false)"""
+
+VERSION_CHAIN_CHECK_SQL = REGISTRY_CTES + """
+SELECT aoid, aoguid, link, target,
+  CASE WHEN EXISTS (SELECT 1 FROM address_load t WHERE t.aoid = l.target AND t.aoguid = l.aoguid) THEN 'ok'
+       WHEN EXISTS (SELECT 1 FROM address_load t WHERE t.aoid = l.target) THEN 'other_object'
+       ELSE 'missing' END AS status
+FROM (SELECT DISTINCT aoid, aoguid, 'previd' AS link, previd AS target FROM address_load
+      WHERE previd IS NOT NULL AND previd <> ''
+      UNION
+      SELECT DISTINCT aoid, aoguid, 'nextid', nextid FROM address_load
+      WHERE nextid IS NOT NULL AND nextid <> '') l"""
+
+DELTA_CHANGE_SUMMARY_SQL = REGISTRY_CTES + """,
+firsts AS (SELECT aoguid, min(release_id) AS first_release FROM address_load GROUP BY aoguid),
+pairs AS (SELECT DISTINCT aoguid, release_id FROM address_load),
+hfirst AS (SELECT houseguid, min(release_id) AS first_release FROM house_load GROUP BY houseguid)
+SELECT r.release_id,
+  (SELECT count(*) FROM address_load a WHERE a.release_id = r.release_id) AS address_rows,
+  (SELECT count(*) FROM house_load h WHERE h.release_id = r.release_id) AS house_rows,
+  (SELECT count(*) FROM firsts f WHERE f.first_release = r.release_id) AS new_objects,
+  (SELECT count(*) FROM pairs p JOIN firsts f USING (aoguid)
+   WHERE p.release_id = r.release_id AND f.first_release < r.release_id) AS updated_objects,
+  (SELECT count(*) FROM hfirst f WHERE f.first_release = r.release_id) AS new_houses
+FROM release_log r"""
+
+REGION_SUMMARY_SQL = REGISTRY_CTES + """
+SELECT g.regioncode,
+  (SELECT count(*) FROM address_load a WHERE a.regioncode = g.regioncode) AS address_rows,
+  (SELECT count(*) FROM active a WHERE a.regioncode = g.regioncode) AS active_rows,
+  (SELECT count(DISTINCT aoguid) FROM active a WHERE a.regioncode = g.regioncode) AS active_objects,
+  (SELECT count(*) FROM house_load h WHERE h.regioncode = g.regioncode) AS house_rows,
+  (SELECT count(*) FROM house_dedup h WHERE h.regioncode = g.regioncode) AS distinct_houses,
+  (SELECT count(*) FROM address_search s WHERE s.regioncode = g.regioncode) AS address_search_rows,
+  (SELECT count(*) FROM house_search s WHERE s.regioncode = g.regioncode) AS house_search_rows
+FROM (SELECT regioncode FROM address_load UNION SELECT regioncode FROM house_load) g"""
+
+SEARCH_NAME_AMBIGUITY_SQL = REGISTRY_CTES + """
+SELECT search_name, count(DISTINCT aoguid) AS objects, list_sort(list(DISTINCT regioncode)) AS regions
+FROM address_search WHERE search_name IS NOT NULL GROUP BY search_name HAVING count(DISTINCT aoguid) >= 2"""
+
+ADDRESS_DEPTH_HISTOGRAM_SQL = REGISTRY_CTES + """
+SELECT regioncode, CAST(len(addr_strucs) AS INTEGER) AS parts, count(*) AS rows,
+  count(*) FILTER (WHERE search_name IS NULL) AS null_names
+FROM address_search GROUP BY regioncode, len(addr_strucs)"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gazetteer.functions.houses import house_label, house_sort_key
 from gazetteer.operators.hierarchy import descendant_walk
 from gazetteer.operators.ordering import ordered_positions, positions_within
-from gazetteer.operators.search_tables import ADDRESS_ORDER, HOUSE_ORDER
+from gazetteer.operators import search_tables
 from gazetteer.plans.registry import Registry
+from gazetteer.plans.registry_sql import HOUSE_LABEL_SQL_EXPR, HOUSE_SORT_SQL_EXPR, REGISTRY_CTES
 from gazetteer.plans.storage import store_search_tables
 
 CLOSURE_COLUMNS = ["seed_aoguid", "depth", "aoguid", "aolevel", "shortname", "offname", "regioncode"]
@@ -63,7 +64,7 @@ def address_order(spark: SparkSession, root: str) -> DataFrame:
     """Address search rows with their position in stored order."""
     rows = Registry(spark, root).address_search
     keys = ["regioncode", "aolevel", "search_name", "aoguid"]
-    return ordered_positions(rows.select(*keys), ADDRESS_ORDER, keys).select(
+    return ordered_positions(rows.select(*keys), search_tables.address_order(), keys).select(
         "aoguid", "regioncode", "aolevel", "search_name", "position")
 
 
@@ -148,3 +149,83 @@ def subtree_counts(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("own_houses", F.lit(0)).cast("bigint").alias("own_houses"),
                     (F.coalesce("own_houses", F.lit(0)) + F.coalesce("below_houses", F.lit(0)))
                     .cast("bigint").alias("subtree_houses")))
+
+
+# Reference SQL (DuckDB) for the jobs above; see gazetteer.plans.registry_sql.
+ANCESTOR_CLOSURE_SQL = REGISTRY_CTES + """
+SELECT seed_aoguid, depth, aoguid, aolevel, shortname, offname, regioncode FROM closure"""
+
+PATH_STRING_AGG_SQL = REGISTRY_CTES + "SELECT seed_aoguid, search_name FROM paths"
+
+PATH_STRUCT_AGG_SQL = REGISTRY_CTES + "SELECT seed_aoguid, addr_struc FROM paths"
+
+AOGUID_ADDRESS_SQL = REGISTRY_CTES + """
+SELECT l.lookup_id, l.aoguid, p.search_name, p.addr_struc
+FROM guid_lookups l LEFT JOIN paths p ON p.seed_aoguid = l.aoguid"""
+
+GUID_LOOKUP_SQL = REGISTRY_CTES + """
+SELECT l.lookup_id, a.aoid, a.release_id, a.aolevel, a.regioncode
+FROM guid_lookups l JOIN active a ON a.aoguid = l.aoguid"""
+
+ADDRESS_SEARCH_BUILD_SQL = REGISTRY_CTES + """
+SELECT search_name, addr_strucs, NULL::STRUCT(aoguid VARCHAR, housenum VARCHAR, buildnum VARCHAR,
+       strucnum VARCHAR) AS house_struc, aoguid, regioncode, aolevel
+FROM address_search"""
+
+HOUSE_SEARCH_BUILD_SQL = REGISTRY_CTES + """
+SELECT search_name, addr_strucs, house_struc, aoguid, regioncode, aolevel, house_sort FROM house_search"""
+
+ADDRESS_ORDER_SQL = REGISTRY_CTES + """
+SELECT aoguid, regioncode, aolevel, search_name,
+  rank() OVER (ORDER BY regioncode ASC NULLS LAST, aolevel ASC NULLS LAST, search_name ASC NULLS LAST,
+               aoguid ASC NULLS LAST) AS position
+FROM address_search"""
+
+HOUSE_ORDER_SQL = REGISTRY_CTES + """
+SELECT aoguid, regioncode, house_sort, search_name,
+  rank() OVER (ORDER BY regioncode ASC NULLS LAST, house_sort ASC NULLS LAST, search_name ASC NULLS LAST,
+               aoguid ASC NULLS LAST, house_struc.housenum ASC NULLS LAST,
+               house_struc.buildnum ASC NULLS LAST, house_struc.strucnum ASC NULLS LAST) AS position
+FROM house_search"""
+
+_ACTIVE_LOOKUPS = "(SELECT * FROM guid_lookups l WHERE EXISTS (SELECT 1 FROM active a WHERE a.aoguid = l.aoguid))"
+
+CHILDREN_OF_GUID_SQL = REGISTRY_CTES + f"""
+SELECT lookup_id, CAST(row_number() OVER (PARTITION BY lookup_id ORDER BY formatted ASC NULLS LAST,
+         aolevel ASC NULLS LAST, aoguid ASC NULLS LAST) AS INTEGER) AS position, aoguid, aolevel, formatted
+FROM (SELECT DISTINCT l.lookup_id, n.aoguid, n.aolevel, n.formatted
+      FROM {_ACTIVE_LOOKUPS} l JOIN nodes n ON n.parentguid = l.aoguid)"""
+
+HOUSES_OF_GUID_SQL = REGISTRY_CTES + f"""
+SELECT lookup_id, CAST(row_number() OVER (PARTITION BY lookup_id ORDER BY sort_key ASC NULLS LAST,
+         label ASC NULLS LAST, housenum ASC NULLS LAST, buildnum ASC NULLS LAST, strucnum ASC NULLS LAST,
+         regioncode ASC NULLS LAST) AS INTEGER) AS position,
+       regioncode, housenum, buildnum, strucnum, label, sort_key
+FROM (SELECT l.lookup_id, h.regioncode, h.housenum, h.buildnum, h.strucnum,
+             {HOUSE_LABEL_SQL_EXPR.replace('housenum', 'h.housenum').replace('buildnum', 'h.buildnum').replace('strucnum', 'h.strucnum')} AS label,
+             {HOUSE_SORT_SQL_EXPR.replace('housenum', 'h.housenum')} AS sort_key
+      FROM {_ACTIVE_LOOKUPS} l JOIN house_dedup h ON h.aoguid = l.aoguid)"""
+
+DESCENDANTS_OF_GUID_SQL = REGISTRY_CTES + f""",
+down(lookup_id, start, aoguid, depth) AS (
+  SELECT l.lookup_id, l.aoguid, n.aoguid, 1 FROM {_ACTIVE_LOOKUPS} l JOIN nodes n ON n.parentguid = l.aoguid
+  UNION
+  SELECT d.lookup_id, d.start, n.aoguid, d.depth + 1 FROM down d JOIN nodes n ON n.parentguid = d.aoguid
+  WHERE d.depth < 40
+)
+SELECT d.lookup_id, d.aoguid, CAST(min(d.depth) AS INTEGER) AS depth,
+       (SELECT min(aolevel) FROM active a WHERE a.aoguid = d.aoguid) AS aolevel,
+       (SELECT min(regioncode) FROM active a WHERE a.aoguid = d.aoguid) AS regioncode
+FROM down d WHERE d.aoguid <> d.start GROUP BY d.lookup_id, d.aoguid"""
+
+SUBTREE_COUNTS_SQL = REGISTRY_CTES + """,
+pairs AS (SELECT DISTINCT aoguid AS ancestor, seed_aoguid AS descendant FROM closure WHERE depth > 0),
+own AS (SELECT aoguid, count(*) AS n FROM house_dedup GROUP BY aoguid),
+objs AS (SELECT aoguid, min(regioncode) AS regioncode, min(aolevel) AS aolevel FROM active GROUP BY aoguid)
+SELECT o.aoguid, o.regioncode, o.aolevel,
+  (SELECT count(*) FROM pairs p WHERE p.ancestor = o.aoguid) AS descendant_objects,
+  coalesce((SELECT n FROM own WHERE own.aoguid = o.aoguid), 0) AS own_houses,
+  coalesce((SELECT n FROM own WHERE own.aoguid = o.aoguid), 0)
+    + coalesce((SELECT sum(own.n) FROM pairs p JOIN own ON own.aoguid = p.descendant
+                WHERE p.ancestor = o.aoguid), 0) AS subtree_houses
+FROM objs o"""

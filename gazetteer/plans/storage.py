@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gazetteer.operators.search_tables import (ADDRESS_ORDER, ADDRESS_SEARCH_COLUMNS, HOUSE_ORDER,
-                                               HOUSE_SEARCH_COLUMNS)
+from gazetteer.operators.search_tables import (ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS, address_order,
+                                               house_order)
 from gazetteer.session import new_store
 
 
@@ -29,11 +29,11 @@ def write_search_tables(address_search: DataFrame, house_search: DataFrame | Non
                         folder: str) -> tuple[str, str | None]:
     """Store the search tables with their sort keys under ``folder``."""
     a_path = f"{folder}/address_search"
-    write_sorted(address_search.select(*ADDRESS_SEARCH_COLUMNS), a_path, ADDRESS_ORDER)
+    write_sorted(address_search.select(*ADDRESS_SEARCH_COLUMNS), a_path, address_order())
     h_path = None
     if house_search is not None:
         h_path = f"{folder}/house_search"
-        write_sorted(house_search.select(*HOUSE_SEARCH_COLUMNS), h_path, HOUSE_ORDER)
+        write_sorted(house_search.select(*HOUSE_SEARCH_COLUMNS), h_path, house_order())
     return a_path, h_path
 
 
