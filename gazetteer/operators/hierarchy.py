@@ -44,17 +44,19 @@ def _partitioned(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n, key).checkpoint(eager=True)
 
 
-def ancestor_closure(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, max_depth: int = MAX_DEPTH, seeds: DataFrame | None = None) -> DataFrame:
     """Every step of every upward walk from the active rows of each object.
 
     Returns ``seed_aoguid, depth`` and the reached row's columns.  An object
     with k active rows starts k walks, and every branch is kept.  The walk
-    stops at a missing or inactive parent and may cross regions.
+    stops at a missing or inactive parent and may cross regions.  ``seeds``
+    (a frame of ``aoguid``) limits the walks to those objects.
     """
     carried = [c for c in nodes.columns if c != "parentguid"]
     parents = _partitioned(nodes, "aoguid")
-    frontier = (nodes.select(F.col("aoguid").alias("seed_aoguid"), F.lit(0).alias("depth"),
-                             *nodes.columns)
+    starts = nodes if seeds is None else nodes.join(seeds.select("aoguid").distinct(), "aoguid", "left_semi")
+    frontier = (starts.select(F.col("aoguid").alias("seed_aoguid"), F.lit(0).alias("depth"),
+                              *nodes.columns)
                 .checkpoint(eager=True))
     steps = [frontier]
     depth = 0
