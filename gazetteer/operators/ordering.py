@@ -4,7 +4,7 @@ Rows are range-partitioned on the order keys (equal keys never straddle two
 partitions) and sorted inside each partition; the sorted rows are
 checkpointed, each partition's row count gives its offset, and one vectorized
 pass per partition assigns positions.  Only one count per partition reaches
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (once per application).
 
     Operators that run Python on executors (Arrow batch functions, the dBASE
-    reader) need it there; the zip is built on the driver and distributed by
+    reader) need it there; the zip is built on the Spark driver and distributed by
     Spark like ``--py-files``.
     """
     import os
