@@ -48,6 +48,14 @@ def ordered_positions(df: DataFrame, order: list[Column], key_columns: list[str]
     for p in range(saved.rdd.getNumPartitions()):
         offsets[p] = total
         total += counts.get(p, 0)
+    if not ties_share:
+        # Within a partition, monotonically_increasing_id() counts rows in the
+        # stored (sorted) order: partition id in the upper bits, index below.
+        mid = F.monotonically_increasing_id()
+        pid = F.shiftright(mid, 33)
+        index = mid.bitwiseAND(F.lit((1 << 33) - 1))
+        base = F.element_at(F.array(*[F.lit(offsets[p]) for p in sorted(offsets)]), (pid + 1).cast("int"))
+        return saved.withColumn(out, (base + index + 1).cast("long"))
     schema = T.StructType(saved.schema.fields + [T.StructField(out, T.LongType())])
 
     def number(batches):
