@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Scratch folder per local application that names no shared folder.
+_SCRATCH: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -15,12 +19,12 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh scratch folder.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    path = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+            or _SCRATCH.get(sc.applicationId))
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="gazetteer-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = _SCRATCH[sc.applicationId] = tempfile.mkdtemp(prefix="gazetteer-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     ship_package(spark)
