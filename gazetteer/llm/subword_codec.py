@@ -20,6 +20,7 @@ import hashlib
 import json
 import re
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -100,7 +101,6 @@ class Codec(dict):
         names = [strings.get(i, "") for i in range(max(strings) + 1)]
         self.tokens, self.decimals = OffsetTable(names), OffsetTable([str(i) for i in range(len(names))])
         self.pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.unassigned = regex.compile(r"\p{Cn}").search
         self.letters = _byte_letters()
         self.suffix = END if suffix else ""
 
@@ -160,7 +160,7 @@ class Codec(dict):
 
     def words(self, text: str) -> list[str]:
         """The words of a normalised text. The library cuts those with letters that only some Unicode versions know."""
-        if BEYOND_LATIN(text) and self.unassigned(text):
+        if BEYOND_LATIN(text) and any(category(c) == "Cn" for c in set(text)):
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         return self.pattern(text)
 
