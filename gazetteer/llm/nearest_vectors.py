@@ -121,7 +121,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         rows = rows.sort_values("vec_id", kind="stable")
         asks = rows["asks"].to_numpy()
         if asks.all() or not asks.any():
-            return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
+            return pd.DataFrame(columns=["query_id", "ids", "scores"], dtype=object)
         values, ids = np.stack(rows["v"].to_numpy()).astype(float), rows["vec_id"].to_numpy()
         found = block_neighbours(values[asks], ids[asks], values[~asks], ids[~asks], longest, k)
         return pd.DataFrame({"query_id": ids[asks], "ids": [f[0] for f in found], "scores": [f[1] for f in found]})
