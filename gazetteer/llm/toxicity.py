@@ -37,6 +37,7 @@ SAMPLE = 20_000  # labelled texts to learn from
 LISTED = 4_096  # words and word beginnings of the learnt lists
 LISTS = 12  # voters that share them
 LEAST_TEXTS = 3  # toxic texts that a listed word occurs in
+LEAST_SHARE = 0.7  # of the texts with a listed word that are toxic, counting one clean text more
 THRESHOLD = 0.3
 
 WORDS = re.compile(r"\w+").findall
@@ -126,13 +127,11 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Classifier:
 
     texts = stored(chosen.select("toxic", text_or_empty(chosen).alias("text")).mapInPandas(
         split, "toxic int, text string, parts array<string>"), "labelled")
-    n_toxic, n_texts = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    # How much more often a part occurs in toxic texts, with one clean text added to be sure.
-    lift = F.col("toxic") / max(1, n_toxic) / ((F.col("n") - F.col("toxic") + 1) / max(1, n_texts - n_toxic))
+    n_toxic = texts.filter("toxic = 1").count()
     listed = (texts.select("toxic", F.explode("parts").alias("part")).groupBy("part")
               .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-              .filter((F.col("toxic") >= LEAST_TEXTS) & (lift >= 4))
-              .orderBy((F.col("toxic") * F.log(lift)).desc(), "part").limit(LISTED).select("part").toPandas()["part"].tolist())
+              .filter((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("n") + 1)))
+              .orderBy(F.col("toxic").desc(), "part").limit(LISTED).select("part").toPandas()["part"].tolist())
     by_hand = sorted(INSULTS.difference(listed))
     if not n_toxic:
         return Classifier(dict.fromkeys(by_hand, 4.0), -3.0)
