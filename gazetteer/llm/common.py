@@ -38,3 +38,12 @@ def shipped_file(spark: SparkSession, path: str, max_bytes: int = 64 << 20):
 def text_or_empty(df: DataFrame, column: str = "text"):
     """The text column with NULL read as the empty text."""
     return F.coalesce(df[column], F.lit(""))
+
+
+def with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``kept``.
+
+    Always a sorted join: ``kept`` grows with ``docs``, so it is never broadcast.
+    """
+    ids = kept.select(F.col("doc_id").alias("kept_id")).hint("merge")
+    return docs.join(ids, docs["doc_id"] == ids["kept_id"], "left_semi")

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazetteer.llm.common import stored, text_or_empty
+from gazetteer.llm.common import stored, text_or_empty, with_ids
 from gazetteer.session import ship_package
 from gazetteer.sources.tables import read_raw
 
@@ -158,5 +158,4 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text."""
-    kept = repeated_documents(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    return with_ids(docs, repeated_documents(docs).filter("kept"))

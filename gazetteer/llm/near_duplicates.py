@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazetteer.llm.common import stored
+from gazetteer.llm.common import stored, with_ids
 from gazetteer.llm.components import components
 from gazetteer.session import ship_package
 from gazetteer.sources.tables import read_raw
@@ -44,6 +44,7 @@ ROWS, BANDS = 5, 25  # MinHash values of a band; a pair at 0.8 shares none of th
 STEP = 25  # values compared at a time
 TOLERANCE = 1e-4
 CHUNK = 512
+MARKS = 1 << 23  # bits of the field that marks candidates; 8 MB once unpacked
 TASK_ROWS = 4_000  # rows of a group of blocks on average
 FACTORS = np.random.default_rng(7).integers(1, 2**32, (2, ROWS * BANDS, 1), dtype=np.uint32) | np.uint32(1)
 WORDS = re.compile(r"\w+").findall
@@ -148,6 +149,17 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = new
 
 
+def marks(candidates: DataFrame):
+    """Broadcast a field of MARKS bits with those of the candidates' ids set, so that few other texts are read again."""
+    place = F.pmod("doc", F.lit(MARKS)) + 1
+    parts = (candidates.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    field = np.zeros((MARKS // 32768, 4096), np.uint8)
+    for part in parts:
+        field[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return candidates.sparkSession.sparkContext.broadcast(np.unpackbits(field.ravel(), bitorder="little").astype(bool))
+
+
 def similarity_join(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: doc_id, class_id, n_links and copy_of.
 
@@ -194,12 +206,15 @@ def similarity_join(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     candidates = stored(met.groupBy(tasks(met)).applyInPandas(prune, met.schema), "candidates")
 
+    marked = marks(candidates)
+
     def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc_id"], "hashes": [shingles(t).tobytes() for t in batch["text"]]})
+            batch = batch[marked.value[batch["doc_id"].to_numpy() % MARKS]]
+            if len(batch):
+                yield pd.DataFrame({"doc": batch["doc_id"], "hashes": [shingles(t or "").tobytes() for t in batch["text"]]})
 
-    sets = (docs.join(candidates.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInPandas(shingle_sets, "doc long, hashes binary"))
+    sets = docs.mapInPandas(shingle_sets, "doc long, hashes binary")
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["block", "doc"], kind="stable", ignore_index=True)
@@ -229,5 +244,4 @@ def document_links(spark: SparkSession, root: str) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with the smallest doc_id of each near-duplicate class."""
-    kept = similarity_join(docs, threshold).filter("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    return with_ids(docs, similarity_join(docs, threshold).filter("doc_id = class_id"))

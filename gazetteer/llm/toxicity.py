@@ -113,12 +113,16 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, n_colu
     return w[:-1], float(w[-1])
 
 
-def learn(labelled: DataFrame, sample: int = SAMPLE) -> Classifier:
-    """Learn from ``labelled`` (doc_id, text, toxic)."""
-    ship_package(labelled.sparkSession)
-    labelled = labelled.filter("toxic IS NOT NULL")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
+    """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) knows.
+
+    The labels are sampled first, so their number is bounded when they are broadcast to the texts.
+    """
+    ship_package(docs.sparkSession)
+    labels = labels.filter("toxic IS NOT NULL").select(F.col("doc_id").alias("labelled_id"), "toxic")
+    share = min(1.0, sample / max(1, labels.count()))
+    chosen = labels.filter(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,8 +185,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def learnt_from(docs: DataFrame, labels: DataFrame) -> Classifier:
     """A classifier from the labels (doc_id, toxic) of documents that are not held out."""
-    labels = labels.filter(~held_out()).select(F.col("doc_id").alias("labelled_id"), "toxic")
-    return learn(docs.join(labels, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic"))
+    return learn(docs, labels.filter(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
