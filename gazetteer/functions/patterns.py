@@ -38,7 +38,7 @@ def normalize(pattern: str | None) -> str | None:
 
 def lone_backslash(pattern: Column) -> Column:
     """True when a pattern column ends in an odd number of backslashes."""
-    return pattern.rlike(r"(?s)(^|[^\\])(\\\\)*\\$")
+    return pattern.rlike(r"(?s)(^|[^\\])(\\\\)*\\\z")
 
 
 def normalized(pattern: Column) -> Column:

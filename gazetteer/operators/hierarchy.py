@@ -4,9 +4,8 @@ The hierarchy is an adjacency list: a row's parents are the active rows whose
 ``aoguid`` equals its ``parentguid``.  Walks are level-synchronous self-joins:
 each round joins the current frontier to the parent (or child) rows and cuts
 the lineage with a reliable checkpoint in the shared folder, so a lost
-executor recomputes at most one round.  The joined side is hash-partitioned
-once and checkpointed with that partitioning, so every round shuffles only the
-narrow frontier.  Hot keys (region roots, a very large settlement) are split
+executor recomputes at most one round.  Each round shuffles the frontier and
+the narrow link rows.  Hot keys (region roots, a very large settlement) are split
 by adaptive execution's skew-join handling.
 """
 
@@ -129,11 +128,22 @@ def descendant_walk(nodes: DataFrame, starts: DataFrame, max_depth: int = MAX_DE
     """Distinct active objects below each start with the fewest steps to them.
 
     ``starts`` has ``start_key`` and ``aoguid``; returns ``start_key, aoguid,
-    depth``; the start itself is never listed.
+    depth``. Objects reached again are walked again, so a cycle below a start
+    goes past ``max_depth`` and fails the job.
     """
-    found = walk_edges(child_edges(nodes), starts.select("start_key", F.col("aoguid").alias("node")),
-                       max_depth=max_depth)
-    return found.select("start_key", F.col("node").alias("aoguid"), "depth")
+    edges = _partitioned(child_edges(nodes).distinct(), "src")
+    frontier = starts.select("start_key", F.col("aoguid").alias("node")).distinct()
+    reached = []
+    for depth in range(1, max_depth + 2):
+        frontier = (frontier.join(edges, F.col("node") == F.col("src"))
+                    .select("start_key", F.col("dst").alias("node")).distinct().checkpoint(eager=True))
+        if frontier.isEmpty():
+            break
+        if depth > max_depth:
+            raise HierarchyTooDeep(f"a chain of children is longer than {max_depth} links")
+        reached.append(frontier.withColumn("depth", F.lit(depth)))
+    found = union_all(reached) if reached else frontier.withColumn("depth", F.lit(0))
+    return found.groupBy("start_key", F.col("node").alias("aoguid")).agg(F.min("depth").alias("depth"))
 
 
 def shortest_cycles(nodes: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,8 +41,10 @@ def ordered_positions(df: DataFrame, order: list[Column], key_columns: list[str]
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    saved = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    counts = dict(saved.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    saved = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The stored partition number stays right when the result is coalesced or united with others.
+    saved = saved.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = dict(saved.groupBy("_part").count().collect())
     offsets, total = {}, 0
     for p in range(saved.rdd.getNumPartitions()):
         offsets[p] = total
@@ -55,14 +56,15 @@ def ordered_positions(df: DataFrame, order: list[Column], key_columns: list[str]
         pid = F.shiftright(mid, 33)
         index = mid.bitwiseAND(F.lit((1 << 33) - 1))
         base = F.element_at(F.array(*[F.lit(offsets[p]) for p in sorted(offsets)]), (pid + 1).cast("int"))
-        return saved.withColumn(out, (base + index + 1).cast("long"))
+        return saved.withColumn(out, (base + index + 1).cast("long")).drop("_part")
     schema = T.StructType(saved.schema.fields + [T.StructField(out, T.LongType())])
 
     def number(batches):
-        base = offsets.get(TaskContext.get().partitionId(), 0)
-        seen, prev, last_start = 0, None, 0
+        base, seen, prev, last_start = 0, 0, None, 0
         for batch in batches:
             size = batch.num_rows
+            if size:
+                base = offsets[batch.column("_part")[0].as_py()]
             idx = pd.Series(range(seen + 1, seen + size + 1), dtype="int64")
             if ties_share and size:
                 keys = batch.select(key_columns).to_pandas()
@@ -78,7 +80,7 @@ def ordered_positions(df: DataFrame, order: list[Column], key_columns: list[str]
             seen += size
             yield batch.append_column(out, pa.array((pos + base).to_numpy(), type=pa.int64()))
 
-    return saved.mapInArrow(number, schema)
+    return saved.mapInArrow(number, schema).drop("_part")
 
 
 def positions_within(df: DataFrame, group_columns: list[str], order: list[Column],

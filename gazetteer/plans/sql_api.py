@@ -32,7 +32,7 @@ def _literal(text: str) -> str:
 
 def _pattern_sql(param: str) -> str:
     """The normalized pattern, failing on a trailing lone backslash."""
-    lone = _literal(r"(?s)(^|[^\\])(\\\\)*\\$")
+    lone = _literal(r"(?s)(^|[^\\])(\\\\)*\\\z")
     return (f"CASE WHEN {param} RLIKE {lone} THEN CAST(raise_error('pattern ends in a lone backslash') AS STRING) "
             f"ELSE regexp_replace({param}, {_literal('(?s)' + _ESCAPED_SPECIAL)}, '$1$2') END")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("socrbase", "release_log", "addrobj", "house", "search_requests", "guid_lookups")
 
@@ -16,10 +17,11 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
                       by: str = "regioncode") -> None:
     """Write a registry table as Parquet partitioned by region.
 
-    Rows are clustered by region first so each task writes few files; only
+    Rows are clustered by region first so each task writes few files, and
+    adaptive execution splits a region that is too large for one task. Only
     the region partitions present in ``df`` are replaced on overwrite.
     """
-    (df.repartition(by).write.mode(mode)
+    (df.hint("rebalance", F.col(by)).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(path))
 

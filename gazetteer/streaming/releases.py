@@ -5,8 +5,10 @@ file is refused whole when any of its rows belongs to another region.  So
 records are first staged (exactly once per micro-batch), and a release is
 applied only when it is complete: when records of a later release have
 arrived, or when the input ends.  Applying a release writes its loaded rows to
-a fresh folder and then a ledger row, so a restart neither repeats nor loses a
-release.
+a fresh folder and then a ledger row that names the batches it was built
+from. When more records of an applied release arrive, it is built again from
+all its batches and the newest ledger row counts. So a stop at any point, even
+in the middle of a release, neither repeats nor loses a record.
 """
 
 from __future__ import annotations
@@ -46,41 +48,45 @@ class ReleaseIngest:
         except AnalysisException:
             return None
 
-    def applied(self) -> set[int]:
+    def newest(self) -> dict[int, tuple[str, list[int]]]:
+        """Folder and batches of the newest commit of each applied release."""
         led = self.ledger()
-        return {r[0] for r in led.select("release_id").distinct().collect()} if led is not None else set()
+        if led is None:
+            return {}
+        newest = led.groupBy("release_id").agg(F.max_by(F.struct("path", "batches"), F.struct(F.size("batches"), "committed_at")).alias("last"))
+        return {r["release_id"]: (r["last"]["path"], r["last"]["batches"]) for r in newest.collect()}
 
     def stage_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.stage.write(batch_id, {"rows": batch})
+        releases = batch.select("release_id").distinct().withColumn("batch", F.lit(batch_id).cast("bigint"))
+        self.stage.write(batch_id, {"rows": batch, "releases": releases})
         self.apply(final=False)
 
     def apply(self, final: bool) -> None:
-        """Apply every complete release not applied yet, in release order."""
+        """Apply every complete release that has batches not applied yet, in release order.
+
+        Only the list of releases per batch is read to find them; a release's
+        own records are then read through the filter on release_id.
+        """
+        marks = self.stage.read("releases", "release_id bigint, batch bigint")
+        seen = {r[0]: sorted(r[1]) for r in marks.groupBy("release_id").agg(F.collect_set("batch")).collect()}
+        complete = sorted(seen) if final else sorted(seen)[:-1]
+        done = self.newest()
         staged = self.stage.read("rows", self.raw_schema)
-        seen = sorted(r[0] for r in staged.select("release_id").distinct().collect())
-        if not seen:
-            return
-        complete = seen if final else seen[:-1]
-        done = self.applied()
         classify, loaded = _TABLES[self.table]
         for r in complete:
-            if r in done:
+            if r in done and done[r][1] == seen[r]:
                 continue
             rows = loaded(classify(staged.filter(F.col("release_id") == r)))
             path = f"{self.folder}/{self.table}/release-{r}/attempt-{uuid.uuid4().hex[:12]}"
             write_partitioned(rows, path)
-            (self.spark.createDataFrame([(r, path)], "release_id bigint, path string")
+            (self.spark.createDataFrame([(r, path, seen[r])], "release_id bigint, path string, batches array<bigint>")
              .withColumn("committed_at", F.current_timestamp())
              .write.mode("append").parquet(f"{self.folder}/ledger/{self.table}"))
 
     def stored(self, schema) -> DataFrame:
-        """Loaded rows of every applied release (first commit per release)."""
-        led = self.ledger()
-        if led is None:
-            return self.spark.createDataFrame([], schema)
-        firsts = led.groupBy("release_id").agg(F.min_by("path", "committed_at").alias("path"))
-        frames = [self.spark.read.schema(schema).parquet(r["path"]).select(*schema.fieldNames())
-                  for r in firsts.collect()]
+        """Loaded rows of every applied release (its newest commit)."""
+        frames = [self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+                  for path, _ in self.newest().values()]
         return loading.union_all(frames) if frames else self.spark.createDataFrame([], schema)
 
 
