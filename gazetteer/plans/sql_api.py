@@ -7,9 +7,9 @@ After :func:`register_sql`, SQL users can run::
     SELECT aoguid_address('...');
     SELECT * FROM find_address('%мира%', 10);
 
-``find_address`` orders its tiers with window functions; with a budget n the
-optimizer keeps only the first n rows per task (a top-k), while a NULL budget
-numbers every matching address in one ordered window.
+``find_address`` numbers all matches of each table in one ordered window,
+which one task does. For patterns that match much of the registry use the
+DataFrame job, which keeps only the first n rows of each task.
 """
 
 from __future__ import annotations
