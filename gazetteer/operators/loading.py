@@ -23,6 +23,9 @@ from gazetteer.schemas import (ADDRESS_COLUMNS, ADDRESS_QUARANTINE_WIDTHS, DATE_
 
 STAGES = ["deleted", "rejected", "purged", "quarantined", "loaded"]
 
+# What tells one release file from another.
+FILE_KEY = ["release_id", "source_file"]
+
 ADDRESS_LOAD_COLUMNS = ADDRESS_COLUMNS + ["release_id"]
 HOUSE_LOAD_COLUMNS = HOUSE_COLUMNS + ["regioncode", "release_id"]
 
@@ -47,25 +50,25 @@ def foreign_row(regioncode: Column, file_region: Column) -> Column:
     return regioncode.isNull() | (regioncode != file_region)
 
 
-def rejected_address_files(raw: DataFrame) -> DataFrame:
-    """(release_id, source_file) of address files holding another region's row.
+def rejected_address_files(raw: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
+    """The ``file_key`` of address files holding another region's row.
 
     One row per refused file; files number regions times releases.
     """
     return (raw.filter(~F.col("is_deleted"))
             .filter(foreign_row(F.col("regioncode"), region_after("source_file", ADDRESS_PREFIX)))
-            .select("release_id", "source_file").distinct())
+            .select(*file_key).distinct())
 
 
-def classify_addresses(raw: DataFrame) -> DataFrame:
+def classify_addresses(raw: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
     """Raw address records with ``file_region``, ``stage`` and ``reason_column``.
 
     The refused-file list is small and broadcast after a size check, so the
     record side is never shuffled by file (one file can hold a third of all rows).
     """
-    bad = checked_broadcast(rejected_address_files(raw).withColumn("_rejected", F.lit(True)))
+    bad = checked_broadcast(rejected_address_files(raw, file_key).withColumn("_rejected", F.lit(True)))
     df = (raw.withColumn("file_region", region_after("source_file", ADDRESS_PREFIX))
-          .join(bad, ["release_id", "source_file"], "left"))
+          .join(bad, file_key, "left"))
     wide = first_too_wide(ADDRESS_QUARANTINE_WIDTHS)
     stage = (F.when(F.col("is_deleted"), "deleted")
              .when(F.col("_rejected").isNotNull(), "rejected")

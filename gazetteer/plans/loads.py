@@ -10,6 +10,7 @@ from gazetteer.functions.files import ADDRESS_PREFIX, HOUSE_PREFIX, file_kind, f
 from gazetteer.operators import loading
 from gazetteer.plans.registry import Registry
 from gazetteer.plans.registry_sql import LOAD_STAGE_CTES, REGISTRY_CTES, STAGE_COUNTS_SQL
+from gazetteer.plans.stored_loads import store_load
 from gazetteer.schemas import (ADDRESS_COLUMNS, ADDRESS_QUARANTINE_WIDTHS, DATE_COLUMNS, HOUSE_COLUMNS,
                                TEXT_WIDTHS)
 from gazetteer.session import new_store
@@ -195,51 +196,48 @@ def _report(classified: DataFrame, table: str, keys: list[str]) -> DataFrame:
             .withColumnRenamed("file_region", "regioncode"))
 
 
+def _of_regions(raw: DataFrame, prefix: str, regions: list[str] | None) -> DataFrame:
+    return raw if regions is None else raw.filter(region_after("source_file", prefix).isin(regions))
+
+
+def _store_releases(spark: SparkSession, root: str, folder: str, regions: list[str] | None, full: bool):
+    """Load the full release, or all deltas at once, as one stored load; returns the classified records."""
+    chosen = F.col("release_id") == 1 if full else F.col("release_id") >= 2
+    addresses, houses = (
+        classify(_of_regions(read_raw(spark, root, table).filter(chosen), prefix, regions)).checkpoint(eager=True)
+        for classify, table, prefix in ((loading.classify_addresses, "addrobj", ADDRESS_PREFIX),
+                                        (loading.classify_houses, "house", HOUSE_PREFIX)))
+    releases = [1] if full else [r[0] for r in read_raw(spark, root, "release_log").filter(chosen).select("release_id").collect()]
+    store_load(folder, addresses, houses, loading.abbreviation_load(read_raw(spark, root, "socrbase")), releases, full, regions)
+    return addresses, houses
+
+
 def full_release_load(spark: SparkSession, root: str, regions: list[str] | None = None,
                       folder: str | None = None) -> DataFrame:
     """Load the full release of the chosen regions; returns the load report.
 
     Stores the dictionary and the address and house tables under ``folder``
-    (a new one by default); only the loaded regions' partitions are replaced.
+    (a new one by default). The loaded regions are replaced, also by nothing;
+    others stay. ``stored_loads.stored_rows`` reads the tables.
     """
-    folder = folder or new_store(spark, "registry")
-    addr_raw = read_raw(spark, root, "addrobj").filter(F.col("release_id") == 1)
-    house_raw = read_raw(spark, root, "house").filter(F.col("release_id") == 1)
-    if regions is not None:
-        addr_raw = addr_raw.filter(region_after("source_file", ADDRESS_PREFIX).isin(*regions))
-        house_raw = house_raw.filter(region_after("source_file", HOUSE_PREFIX).isin(*regions))
-    addresses = loading.classify_addresses(addr_raw).checkpoint(eager=True)
-    houses = loading.classify_houses(house_raw).checkpoint(eager=True)
-    loading.abbreviation_load(read_raw(spark, root, "socrbase")).write.mode("overwrite").parquet(
-        f"{folder}/socrbase")
-    write_partitioned(loading.loaded_addresses(addresses), f"{folder}/addrobj")
-    write_partitioned(loading.loaded_houses(houses), f"{folder}/house")
-    loading.quarantine_rows(addresses, "addrobj", "aoid").write.mode("append").parquet(f"{folder}/quarantine")
-    loading.quarantine_rows(houses, "house", "houseid").write.mode("append").parquet(f"{folder}/quarantine")
+    addresses, houses = _store_releases(spark, root, folder or new_store(spark, "registry"), regions, full=True)
     report = loading.union_all([_report(addresses, "addrobj", ["file_region"]),
                                 _report(houses, "house", ["file_region"])])
     return report.select("table_name", "regioncode", *REPORT_COUNTS)
 
 
-def delta_release_append(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Append every delta release in order to the stored full release.
+def delta_release_append(spark: SparkSession, root: str, folder: str | None = None,
+                         regions: list[str] | None = None) -> DataFrame:
+    """Append every delta release of the chosen regions to the stored full release.
 
-    Returns the per-release load report.  Nothing is merged: a retired
-    record and the record that retires it both stay stored.
+    ``folder`` holds the tables of :func:`full_release_load`; without one the
+    full release is loaded first. Returns the per-release load report. Nothing
+    is merged: a retired record and the record that retires it both stay stored.
     """
-    folder = folder or new_store(spark, "registry")
-    full_release_load(spark, root, folder=folder)
-    addresses = loading.classify_addresses(
-        read_raw(spark, root, "addrobj").filter(F.col("release_id") >= 2)).checkpoint(eager=True)
-    houses = loading.classify_houses(
-        read_raw(spark, root, "house").filter(F.col("release_id") >= 2)).checkpoint(eager=True)
-    releases = sorted(r[0] for r in read_raw(spark, root, "release_log")
-                      .filter(F.col("release_id") >= 2).select("release_id").collect())
-    for r in releases:
-        write_partitioned(loading.loaded_addresses(addresses.filter(F.col("release_id") == r)),
-                          f"{folder}/addrobj", mode="append")
-        write_partitioned(loading.loaded_houses(houses.filter(F.col("release_id") == r)),
-                          f"{folder}/house", mode="append")
+    if folder is None:
+        folder = new_store(spark, "registry")
+        _store_releases(spark, root, folder, regions, full=True)
+    addresses, houses = _store_releases(spark, root, folder, regions, full=False)
     report = loading.union_all([_report(addresses, "addrobj", ["release_id", "file_region"]),
                                 _report(houses, "house", ["release_id", "file_region"])])
     return report.select("release_id", "table_name", "regioncode", *REPORT_COUNTS)

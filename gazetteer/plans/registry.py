@@ -24,7 +24,7 @@ class Registry:
     """Lazily built tables of one registry folder."""
 
     def __init__(self, spark: SparkSession, root: str, addresses: DataFrame | None = None,
-                 houses: DataFrame | None = None):
+                 houses: DataFrame | None = None, socrbase: DataFrame | None = None):
         self.spark = spark
         self.root = root
         shared_dir(spark)
@@ -32,6 +32,8 @@ class Registry:
             self.__dict__["addresses"] = addresses
         if houses is not None:
             self.__dict__["houses"] = houses
+        if socrbase is not None:
+            self.__dict__["socrbase"] = socrbase
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
@@ -54,14 +56,18 @@ class Registry:
         """house_load: every release appended, load rules applied."""
         return loading.loaded_houses(self.classified_houses)
 
+    @cached_property
+    def socrbase(self) -> DataFrame:
+        return self.raw("socrbase")
+
     @cached_property
     def dictionary(self) -> DataFrame:
-        return loading.abbreviation_load(self.raw("socrbase"))
+        return loading.abbreviation_load(self.socrbase)
 
     @cached_property
     def entries(self) -> DataFrame:
         """First dictionary entry per abbreviation."""
-        return first_entries(self.raw("socrbase"))
+        return first_entries(self.socrbase)
 
     @cached_property
     def active(self) -> DataFrame:

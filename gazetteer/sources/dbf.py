@@ -150,7 +150,7 @@ def decode(buf: bytes, header: Header, encoding: str, source_file: str, include_
             values = pa.array(s.map(lambda v: True if v in ("T", "Y") else False if v in ("F", "N") else None),
                               type=pa.bool_())
         else:
-            nums = pd.to_numeric(text.str.strip().replace("", None), errors="coerce")
+            nums = pd.to_numeric(text.str.strip().replace("", None))
             target = spark_type(f)
             if isinstance(target, DoubleType):
                 values = pa.array(nums.astype("float64"), type=pa.float64(), from_pandas=True)
