@@ -74,10 +74,12 @@ def release_sequence_restart(spark: SparkSession, root: str, folder: str | None
     pending = [r for r in releases.orderBy("release_id").collect() if r["release_id"] not in done]
     if pending:
         todo = [r["release_id"] for r in pending]
-        addresses = loading.classify_addresses(
-            read_raw(spark, root, "addrobj").filter(F.col("release_id").isin(todo))).checkpoint(eager=True)
-        houses = loading.classify_houses(
-            read_raw(spark, root, "house").filter(F.col("release_id").isin(todo))).checkpoint(eager=True)
+        classified = []
+        for table, classify in (("addrobj", loading.classify_addresses), ("house", loading.classify_houses)):
+            frame, path = classify(read_raw(spark, root, table).filter(F.col("release_id").isin(todo))), new_store(spark, "classified")
+            write_partitioned(frame, path, by="release_id")  # so that each release reads its own rows alone
+            classified.append(spark.read.schema(frame.schema).parquet(path))
+        addresses, houses = classified
         loaded = {}
         for table, frame in (("addrobj", addresses), ("house", houses)):
             for row in (frame.filter(F.col("stage") == "loaded").groupBy("release_id").count().collect()):

@@ -7,9 +7,8 @@ After :func:`register_sql`, SQL users can run::
     SELECT aoguid_address('...');
     SELECT * FROM find_address('%мира%', 10);
 
-``find_address`` numbers all matches of each table in one ordered window,
-which one task does. For patterns that match much of the registry use the
-DataFrame job, which keeps only the first n rows of each task.
+Each task of ``find_address`` keeps only its first n matches. With a NULL n one
+task numbers all matching addresses; the DataFrame job numbers them in many.
 """
 
 from __future__ import annotations
@@ -67,23 +66,20 @@ RETURN (SELECT first(named_struct('search_name', search_name, 'addr_struc', addr
 CREATE OR REPLACE TEMPORARY FUNCTION find_address(pattern STRING, n INT)
 RETURNS TABLE (position INT, search_name STRING, addr_strucs {_ADDRESS_PART}, house_struc {_HOUSE_PART})
 RETURN
-SELECT CAST(rn AS INT) AS position, search_name, addr_strucs, house_struc FROM (
-  SELECT *, row_number() OVER (ORDER BY tier, pos) AS rn FROM (
-    SELECT 0 AS tier, search_name, addr_strucs, house_struc,
-      row_number() OVER (ORDER BY regioncode ASC NULLS LAST, aolevel ASC NULLS LAST,
-                         search_name ASC NULLS LAST, aoguid ASC NULLS LAST) AS pos
+SELECT position, search_name, addr_strucs, house_struc FROM (
+  SELECT *, row_number() OVER (ORDER BY tier, regioncode ASC NULLS LAST, place ASC NULLS LAST,
+                               search_name ASC NULLS LAST, aoguid ASC NULLS LAST,
+                               house_struc.housenum ASC NULLS LAST, house_struc.buildnum ASC NULLS LAST,
+                               house_struc.strucnum ASC NULLS LAST) AS position FROM (
+    SELECT 0 AS tier, aolevel AS place, regioncode, aoguid, search_name, addr_strucs, house_struc
     FROM gazetteer_address_rows WHERE search_name ILIKE ({norm}) ESCAPE '\\\\'
     UNION ALL
-    SELECT 1 AS tier, search_name, addr_strucs, house_struc,
-      row_number() OVER (ORDER BY regioncode ASC NULLS LAST, house_sort ASC NULLS LAST,
-                         search_name ASC NULLS LAST, aoguid ASC NULLS LAST,
-                         house_struc.housenum ASC NULLS LAST, house_struc.buildnum ASC NULLS LAST,
-                         house_struc.strucnum ASC NULLS LAST) AS pos
+    SELECT 1 AS tier, house_sort AS place, regioncode, aoguid, search_name, addr_strucs, house_struc
     FROM gazetteer_house_rows WHERE n IS NOT NULL AND search_name ILIKE ({norm}) ESCAPE '\\\\'
   )
 )
-WHERE CASE WHEN n < 0 THEN CAST(raise_error('row limit must not be negative') AS BOOLEAN)
-           WHEN n IS NULL THEN tier = 0 ELSE rn <= n END""")
+WHERE position <= CASE WHEN n < 0 THEN CAST(raise_error('row limit must not be negative') AS INT)
+                       ELSE coalesce(n, {2**31 - 1}) END""")
 
 
 def sql_entry_points(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN,

@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gazetteer.operators.search import pattern_filter
 from gazetteer.operators.search_tables import ADDRESS_SEARCH_COLUMNS
-from gazetteer.plans import releases
+from gazetteer.plans import batch, releases
 from gazetteer.plans.registry import Registry
 from gazetteer.session import new_store
 from tests.compare import canonical
@@ -29,6 +30,13 @@ def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def postings(spark, small):
+    folder = new_store(spark, "postings-test")
+    batch.trigram_postings(spark, small, folder)
+    return folder
+
+
 def test_restart_applies_each_release_once(spark, small):
     folder = new_store(spark, "sequence-test")
 
@@ -86,3 +94,10 @@ def test_json_export_keeps_key_order_and_nulls(spark, small):
             assert doc["house_struc"] is None
         else:
             assert list(doc["house_struc"]) == ["aoguid", "housenum", "buildnum", "strucnum"]
+
+
+@pytest.mark.parametrize("pattern", ["%ул мира%", "%а_и%", "%о%", "нет такого", None])
+def test_stored_postings_answer_any_pattern(spark, small, postings, pattern):
+    got = batch.trigram_search(spark, small, pattern, folder=postings)
+    texts = spark.read.parquet(f"{postings}/texts")
+    assert _rows(got, texts.columns) == _rows(pattern_filter(texts, pattern), texts.columns)
