@@ -1,4 +1,4 @@
-"""From published DBF files to search tables: load chosen regions of any releases, then resolve and store."""
+"""Published DBF files: load chosen regions of any releases into search tables, and write records to new files."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from gazetteer.plans.storage import store_search_tables
 from gazetteer.plans.stored_loads import store_load, stored_rows
 from gazetteer.schemas import ADDRESS_COLUMNS, HOUSE_COLUMNS
 from gazetteer.session import new_store
-from gazetteer.sources.release_files import file_records
+from gazetteer.sources.release_files import file_records, record_fields, written_files
 from gazetteer.sources.tables import read_raw
 
 DICTIONARY_PREFIX = "SOCRBASE"
@@ -61,3 +61,17 @@ def release_files_to_search(spark: SparkSession, root: str, regions: list[str] |
     return loading.union_all([
         table.select(F.lit(name).alias("table_name"), "aoguid", "regioncode", "aolevel", "search_name", "addr_strucs", "house_struc")
         for name, table in zip(("address_search", "house_search"), tables)])
+
+
+def dbf_release_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the release files; the job writes them to new files and fails unless those read back equal."""
+    folder = new_store(spark, "release-files")
+    files = read_raw(spark, root, "release_files")
+    record_fields(files).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    written_files(files, records).write.parquet(f"{folder}/release_files.parquet")
+    again = record_fields(read_raw(spark, folder, "release_files"))
+    digest = [F.count("*"), F.sum(F.xxhash64("file_id", "record_no", "deleted", "fields").cast("decimal(38,0)"))]
+    if records.agg(*digest).first() != again.agg(*digest).first():
+        raise RuntimeError("the written release files do not read back equal")
+    return records

@@ -137,7 +137,7 @@ def decode(buf: bytes, header: Header, encoding: str, source_file: str, include_
     recs = recs[keep]
     columns, names = [], []
     for i, f in enumerate(header.fields):
-        text = pd.Series(_column_text(np.ascontiguousarray(recs[f"f{i}"]).tobytes(), f.length, len(recs),
+        text = pd.Series(column_text(np.ascontiguousarray(recs[f"f{i}"]).tobytes(), f.length, len(recs),
                                       encoding), dtype=object)
         if f.kind == "C":
             values = pa.array(text.str.rstrip(" ").str.rstrip("\x00"), type=pa.string())
@@ -164,7 +164,7 @@ def decode(buf: bytes, header: Header, encoding: str, source_file: str, include_
     return pa.RecordBatch.from_arrays(columns, names=names + ["source_file", "is_deleted"])
 
 
-def _column_text(block: bytes, width: int, count: int, encoding: str):
+def column_text(block: bytes, width: int, count: int, encoding: str):
     """Decode one column of ``count`` fixed-width values in a single call.
 
     In a single-byte code page (CP866 among them) every byte is one

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gazetteer.operators.loading import ADDRESS_LOAD_COLUMNS, HOUSE_LOAD_COLUMNS
 from gazetteer.plans import loads, resolution
 from gazetteer.plans.registry import Registry
-from gazetteer.plans.release_files import load_release_files, release_files_to_search
+from gazetteer.plans.release_files import dbf_release_roundtrip, load_release_files, release_files_to_search
 from gazetteer.plans.stored_loads import stored_rows
 from gazetteer.session import new_store
 from gazetteer.sources.release_files import file_records
@@ -118,3 +118,15 @@ def test_deltas_complete_the_full_release_and_an_empty_region_is_emptied(spark,
     loads.full_release_load(spark, without, regions=[region], folder=folder)
     left = registry.addresses.filter(F.col("regioncode") != region)
     assert rows_of(stored_rows(spark, folder, "addrobj", schema), ADDRESS_LOAD_COLUMNS) == rows_of(left, ADDRESS_LOAD_COLUMNS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_written_release_files_hold_every_record(spark, data_dir, scale):
+    got = Counter((r["file_id"], r["record_no"], r["deleted"], tuple((f["name"].lower(), f["value"]) for f in r["fields"]))
+                  for r in dbf_release_roundtrip(spark, os.path.join(data_dir, scale)).collect())
+    want = Counter()
+    for file in pq.read_table(os.path.join(data_dir, scale, "release_files.parquet")).to_pylist():
+        for number, record in enumerate(plain_records(file["content"]), 1):
+            deleted = record.pop("is_deleted")
+            want[file["file_id"], number, deleted, tuple((k, v if v is None else str(v)) for k, v in record.items())] += 1
+    assert got == want
