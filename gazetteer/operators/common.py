@@ -1,21 +1,18 @@
-"""Small shared helpers for joins whose one side has a checked size."""
+"""Small helpers shared by the operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast after counting it.
-BROADCAST_ROW_LIMIT = 200_000
+from gazetteer.session import new_store
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize ``df`` in the shared folder and broadcast it if it is small.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
 
-    The count is taken on the checkpointed rows, so the side is computed once.
-    Above the limit the side is returned as is and the join shuffles.
+    Cuts the lineage, and tells Spark the true size, so that it broadcasts the
+    result of a later join only where that is small.
     """
-    saved = df.checkpoint(eager=True)
-    if saved.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    path = new_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

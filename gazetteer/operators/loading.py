@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.functions.dates import repaired_date
 from gazetteer.functions.files import ADDRESS_PREFIX, HOUSE_PREFIX, region_after
-from gazetteer.operators.common import checked_broadcast
+from gazetteer.operators.common import stored
 from gazetteer.schemas import (ADDRESS_COLUMNS, ADDRESS_QUARANTINE_WIDTHS, DATE_COLUMNS,
                                HOUSE_COLUMNS, HOUSE_QUARANTINE_WIDTHS)
 
@@ -66,7 +66,7 @@ def classify_addresses(raw: DataFrame, file_key: list[str] = FILE_KEY) -> DataFr
     The refused-file list is small and broadcast after a size check, so the
     record side is never shuffled by file (one file can hold a third of all rows).
     """
-    bad = checked_broadcast(rejected_address_files(raw, file_key).withColumn("_rejected", F.lit(True)))
+    bad = stored(rejected_address_files(raw, file_key).withColumn("_rejected", F.lit(True)), "rejected")
     df = (raw.withColumn("file_region", region_after("source_file", ADDRESS_PREFIX))
           .join(bad, file_key, "left"))
     wide = first_too_wide(ADDRESS_QUARANTINE_WIDTHS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gazetteer.operators.search_tables import (ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS, address_order,
@@ -14,11 +15,11 @@ def write_sorted(df: DataFrame, path: str, order) -> None:
     """Write rows range-partitioned and sorted in ``order``, one folder per region.
 
     The order starts with the region, so the writer's own grouping by the
-    partition column needs no second sort.
+    partition column needs no second sort. ``row_id`` grows in that order, with gaps.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .write.mode("overwrite").partitionBy("regioncode").parquet(path))
+     .withColumn("row_id", F.monotonically_increasing_id()).write.mode("overwrite").partitionBy("regioncode").parquet(path))
 
 
 def read_stored(spark, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
@@ -37,6 +38,14 @@ def write_search_tables(address_search: DataFrame, house_search: DataFrame | Non
     return a_path, h_path
 
 
+def numbered_search_tables(reg, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Build and store both search tables, and read them back with ``row_id``, which follows their order."""
+    tables = reg.address_search.select(*ADDRESS_SEARCH_COLUMNS), reg.house_search.select(*HOUSE_SEARCH_COLUMNS)
+    paths = write_search_tables(*tables, folder)
+    return tuple(reg.spark.read.schema(T.StructType(t.schema.fields + [T.StructField("row_id", T.LongType())])).parquet(p)
+                 for t, p in zip(tables, paths))
+
+
 def store_search_tables(reg, houses: bool = True, folder: str | None = None):
     """Build, store and read back the search tables of a registry."""
     folder = folder or new_store(reg.spark, "search")

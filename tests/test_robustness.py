@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gazetteer.functions.patterns import lone_backslash
+from gazetteer.functions.patterns import lone_backslash, matches_literal
 from gazetteer.operators.hierarchy import HierarchyTooDeep, descendant_walk
 from gazetteer.operators.ordering import ordered_positions
-from gazetteer.operators.pattern_index import analyse_patterns
+from gazetteer.operators.pattern_index import PatternMatches, analyse_keys, pattern_key
 from gazetteer.plans import estimates, loads
 from gazetteer.plans.registry import Registry
 from gazetteer.session import new_store
@@ -66,11 +66,28 @@ def test_cycle_below_a_start_fails_the_walk(spark):
 
 def test_newline_ends_of_patterns(spark):
     patterns = spark.createDataFrame([("abc%\n",), ("abc\\\n",), ("abc\\",)], "pattern string")
-    shapes = {r.pattern: (r.valid, r.literal) for r in analyse_patterns(patterns.filter("pattern <> 'abc\\\\\\\\'")).collect()}
-    assert shapes["abc\\\n"] == (True, "abc\n")
+    keys = analyse_keys(patterns.select(pattern_key(F.col("pattern")).alias("key")))
+    assert {(r.shape, r.literal) for r in keys.collect()} == {("like", "abc"), ("exact", "abc\n")}
     assert [r[0] for r in patterns.select(lone_backslash(F.col("pattern"))).collect()] == [False, False, True]
 
 
+def test_pattern_matches_equal_a_scan(spark):
+    texts = ["г Мира", "г мира, д 1", "", None, "ab", "a%b", "a_b", "АБВ\n", "ёлка", "елка", "г Мира"] * 3
+    patterns = ["%", "", "_", "__", "%_%_%", "%МИР%", "%м_р%", "г%д_1", "a\\%b", "a\\_b", "%\\b", "a%b", "%е%", "абв_", "абв", "%xyz%", "x", "\\", None]
+    table = spark.createDataFrame([(i << 12, t) for i, t in enumerate(texts)], "row_id long, search_name string")
+    keys = spark.createDataFrame([(p,) for p in patterns], "pattern string").withColumn("key", pattern_key(F.col("pattern")))
+    found = PatternMatches(table, keys)
+    limits = keys.filter("key IS NOT NULL").select("key", F.when(F.col("key") != "%", 4).alias("limit"))
+    counts = {r.key: r.n for r in found.counts("n").collect()}
+    first = {}
+    for r in sorted(found.first(limits).collect(), key=lambda r: r.pos):
+        first.setdefault(r.key, []).append((r.pos, r.row_id))
+    for pattern, key in keys.filter("key IS NOT NULL").collect():
+        hits = [r.row_id for r in table.filter(matches_literal(F.col("search_name"), pattern)).orderBy("row_id").collect()]
+        assert counts.get(key, 0) == len(hits), pattern
+        assert first.get(key, []) == list(enumerate(hits, 1))[:None if pattern == "%" else 4], pattern
+
+
 def test_large_region_is_written_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gazetteer.plans.batch import answer_requests
 from gazetteer.plans.registry import Registry
 from gazetteer.plans.requests import distinct_requests
+from gazetteer.plans.storage import numbered_search_tables
 from gazetteer.session import new_store
 from gazetteer.streaming import requests as request_stream
 from tests.compare import canonical
@@ -73,8 +74,7 @@ def test_stream_answers_each_request_once(spark, data_dir):
     request_stream.search_request_stream(spark, root, source=landing, folder=folder).collect()
     _link(parts, landing)
     answers = request_stream.search_request_stream(spark, root, source=landing, folder=folder)
-    reg = Registry(spark, root)
-    _, expected = answer_requests(reg.address_search, reg.house_search,
+    _, expected = answer_requests(*numbered_search_tables(Registry(spark, root), f"{work}/search"),
                                   distinct_requests(spark, root).select("request_id", "pattern", "max_rows"))
     cols = ["request_id", "rank", "tier", "search_name"]
     got = Counter(tuple(canonical(r[c]) for c in cols) for r in answers.collect())
