@@ -4,10 +4,10 @@ Each page's elements form a tree. Trees of one host are aligned by simple tree
 matching: elements with the same name, class and id pair up in order, as many
 as possible. What pairs up in all pages is the host's wrapper. An element
 whose text is the same everywhere is template; one whose text differs is a
-slot. The element that holds the slots' text, without those that are marked as
-menus, adverts, comments and the like, becomes the host's content element.
-A page is aligned with its wrapper again, and the text of the content element
-is read from it, block by block.
+slot. The smallest element that holds the text of all slots, without those
+that are marked as menus, adverts, comments and the like, becomes the host's
+content element. A page is aligned with its wrapper again, and the text of the
+content element is read from it, block by block, without its template parts.
 
 Wrappers are merged inside each task first, then in two steps over the tasks,
 so a host may hold most of the pages. All pages take part.
@@ -176,7 +176,7 @@ def merged(a: list | None, b: list) -> list:
 
 
 def content_path(wrapper: list) -> list[int]:
-    """Positions of children that lead to the element with the slots' text."""
+    """Positions of children that lead to the smallest element with all of the slots' text."""
     def varies(entry: list) -> bool:
         return entry[1] is None or any(map(varies, entry[3]))
 
@@ -187,9 +187,9 @@ def content_path(wrapper: list) -> list[int]:
 
     path, here = [], wrapper
     while here[3]:
-        weights = [weight(c) * (2 if c[0].split(" ")[0] in ("article", "main") else 1) for c in here[3]]
+        weights = [weight(c) for c in here[3]]
         i = max(range(len(weights)), key=weights.__getitem__)
-        if here[3][i][0].split(" ")[0] in TEXT_BLOCKS or weights[i] < 0.9 * weight(here) or not weights[i]:
+        if here[3][i][0].split(" ")[0] in TEXT_BLOCKS or weights[i] < weight(here) or not weights[i]:
             break
         path.append(i)
         here = here[3][i]
@@ -214,8 +214,7 @@ def main_text(html: str, wrapper: list | None) -> str:
         if found is None:
             continue
         constant = frozenset()
-        if found[0].split(" ")[0] in ("html", "body") and any(p[0][1] is None for p in pairs):
-            # No element holds the text alone: leave out the parts of the page that never change.
+        if not _constant(here):
             constant = frozenset(id(n) for p in pairs if _constant(p[0]) for n in p[1][4])
         text = "\n".join(t for n in found[4] for t in blocks(n, constant))
         if text:

@@ -237,6 +237,20 @@ def test_page_text_without_margins(spark):
     assert found == {i: f"Story & {i}\nFirst {i} bold text\nSecond {i}" for i in range(12)} | {90: "", 91: "", 92: "only text"}
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"https://one.example.org/{i}", html) for i, html in enumerate(pages)]
+    found = page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_page_text_keeps_short_parts_beside_long_ones(spark):
+    long = [prose(200) for _ in range(6)]
+    entries = [f"<body><div>Menu</div><article><h1>Head {i}</h1><div class='entry'>{t}</div></article></body>" for i, t in enumerate(long)]
+    assert main_texts(spark, entries) == [f"Head {i}\n{t}" for i, t in enumerate(long)]
+    pairs = [f"<body><div>Menu</div><main><article>Short {i}</article><article>{t}</article></main></body>" for i, t in enumerate(long)]
+    assert main_texts(spark, pairs) == [f"Short {i}\n{t}" for i, t in enumerate(long)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     slurs = ["grobnak", "grobnik", "vexlump", "vexlimp"]  # made-up insults that no list knows beforehand
     rows = []
