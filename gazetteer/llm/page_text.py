@@ -1,29 +1,28 @@
 """Extract the main text of web pages with a wrapper induced from the pages of each host.
 
-Each page's elements form a tree. Trees of one host are aligned by simple tree
-matching: elements with the same name, class and id pair up in order, as many
-as possible. What pairs up in all pages is the host's wrapper. An element
-whose text is the same everywhere is template; one whose text differs is a
-slot. The smallest element that holds the text of all slots, without those
-that are marked as menus, adverts, comments and the like, becomes the host's
-content element. A page is aligned with its wrapper again, and the text of the
-content element is read from it, block by block, without its template parts.
-
-Wrappers are merged inside each task first, then in two steps over the tasks,
-so a host may hold most of the pages. All pages take part.
-
-If all pages of a host are the same, nothing can be told from differences and
-all text counts as slots. Where a page lacks the content element, the page is
-its own wrapper. NULL and empty pages give an empty text; pages with a NULL
-or odd url share a host without a name. Unclosed and badly nested tags are
-closed as browsers do it. Other columns of the input are ignored.
+Each page's elements form a tree. Its text is read block by block, without
+elements that are marked as menus, adverts, comments and the like. Blocks of
+one kind in an element form a group, such as its paragraphs or its table cells;
+inside an article, all blocks of an element do. Groups of a host's pages are
+aligned by the names of the elements around them, and the pages that have the
+same text in the same place are counted. The texts that many pages repeat are
+the host's wrapper, so pages of other layouts or with missing parts take nothing
+away from it. The main text of a page is all its text but the wrapper's.
+
+A text belongs to the wrapper if a tenth of the host's pages have it, and five
+pages at least, or all if there are fewer. Pages with equal text count once, so
+copies of an article don't make it a part of the wrapper. All pages take part.
+
+If a page has no other text than the wrapper's, nothing can be told from
+differences and all of it is returned. NULL and empty pages give an empty text;
+pages with a NULL or odd url share a host without a name. Unclosed and badly
+nested tags are closed as browsers do it. Other columns of the input are ignored.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from zlib import crc32
 
@@ -55,16 +54,19 @@ MARGIN_NAMES = re.compile(
     r"nav\w*|menu\w*|breadcrumb\w*|sidebar\w*|side|widget\w*|footer\w*|comment\w*|disqus|respond|replies|reviews|share\w*|"
     r"sharing|social\w*|related|recommend\w*|newsletter|subscribe\w*|signup|login|search\w*|toolbar|pagination|pager|"
     r"contentinfo|complementary|navigation)(?:$|[\s_-])", re.I)
-DEEPEST, WIDEST = 100, 64
+KINDS = {f"h{i}": "h" for i in range(1, 7)} | {"th": "td", "dt": "dd"}
+LEAST_SHARE, LEAST_PAGES = 0.1, 5  # of a host's pages that repeat a text of its wrapper
+DEEPEST = 100
 
 
 class Node:
     """An element: its name with class and id, and its texts and elements in page order."""
-    __slots__ = ("tag", "label", "margin", "parts")
+    __slots__ = ("tag", "label", "margin", "in_article", "parts")
 
     def __init__(self, tag: str, attributes: str = "", inside_article: bool = False):
         names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))) if attributes else ""
         self.tag = tag
+        self.in_article = inside_article
         self.label = f"{tag} {re.sub(r'[0-9]+', '', names)}".strip()
         self.margin = (tag in MARGINS or tag == "header" and not inside_article
                        or bool(attributes) and tag not in ("body", "html", "article", "main")
@@ -108,144 +110,85 @@ def parse(html: str) -> Node:
     return root
 
 
-def blocks(node: Node, skip: frozenset[int] = frozenset()) -> list[str]:
-    """The text blocks under ``node`` in page order, without margins and the nodes in ``skip``."""
+def kind(node: Node) -> str:
+    """What a text block is grouped by: headings of all levels are one kind, and so are all cells."""
+    tag, _, names = node.label.partition(" ")
+    return f"{KINDS.get(tag, tag)} {names}"
+
+
+def groups(root: Node) -> list[tuple[str, int, int]]:
+    """(text, group, place) of the text blocks in page order, without margins.
+
+    ``place`` is a hash of the names of the elements around the group.
+    """
     found, line = [], []
+    places, known = [0], {}
 
-    def end_block() -> None:
+    def end_block(group: int) -> None:
         if text := " ".join("".join(line).split()):
-            found.append(text)
+            found.append((text, group, places[group]))
         line.clear()
 
-    def walk(node: Node) -> None:
-        for part in node.parts:
-            if isinstance(part, str):
-                line.append(part)
-            elif not part.margin and id(part) not in skip:
-                inline = part.tag in INLINE
-                if not inline:
-                    end_block()
-                walk(part)
-                if not inline:
-                    end_block()
-
-    walk(node)
-    end_block()
+    open_nodes = [(iter(root.parts), 0, False)]  # what is left of each open element, its group, and whether it ends a block
+    while open_nodes:
+        parts, group, ends = open_nodes[-1]
+        part = next(parts, None)
+        if part is None:
+            if ends:
+                end_block(group)
+            open_nodes.pop()
+        elif isinstance(part, str):
+            line.append(part)
+        elif part.margin:
+            continue
+        elif part.tag in INLINE:
+            open_nodes.append((iter(part.parts), group, False))
+        else:
+            end_block(group)
+            own = group
+            if part.tag != "body" and (part.tag not in TEXT_BLOCKS or not part.in_article):
+                own = len(places)
+                if part.tag in TEXT_BLOCKS:
+                    own = known.setdefault((group, kind(part)), own)
+                if own == len(places):
+                    places.append(crc32(KINDS.get(part.tag, part.tag).encode(), places[group]))
+            open_nodes.append((iter(part.parts), own, True))
+    end_block(0)
     return found
 
 
-def outline(nodes: list[Node]) -> list:
-    """[label, text, length, children, nodes]: paragraphs and the like of one kind are one entry per parent."""
-    own = " ".join(" ".join(p for n in nodes for p in n.parts if isinstance(p, str)).split())
-    inner = [p for n in nodes for p in n.parts if not isinstance(p, str) and not p.margin and p.tag not in EMPTY]
-    groups: dict = {}
-    for i, part in enumerate(inner):
-        groups.setdefault(part.label if part.tag in TEXT_BLOCKS or len(inner) > WIDEST else i, []).append(part)
-    return [nodes[0].label, crc32(own.encode()), len(own), [outline(g) for g in groups.values()], nodes]
-
-
-def match(a: list, b: list) -> tuple[int, list]:
-    """Simple tree matching of two entries with equal labels: number of pairs, and the paired children."""
-    left, right = a[3], b[3]
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            choice = max(best[i][j + 1], best[i + 1][j], key=lambda c: c[0])
-            if x[0] == y[0]:
-                size, below = match(x, y)
-                if (size := size + best[i][j][0]) > choice[0]:
-                    choice = (size, (best[i][j][1], (x, y, below)))
-            best[i + 1][j + 1] = choice
-    size, chain = best[-1][-1]
-    pairs = []
-    while chain:
-        chain, pair = chain
-        pairs.append(pair)
-    return size + 1, pairs[::-1]
-
-
-def merged(a: list | None, b: list) -> list:
-    """The wrapper of two wrappers or pages. A text of None is a slot."""
-    if a is None:
-        return b[:3] + [[merged(None, c) for c in b[3]]]
-
-    def join(x: list, y: list, below: list) -> list:
-        return [x[0], x[1] if x[1] == y[1] else None, x[2] + y[2], [join(*pair) for pair in below]]
-
-    return join(a, b, match(a, b)[1])
-
-
-def content_path(wrapper: list) -> list[int]:
-    """Positions of children that lead to the smallest element with all of the slots' text."""
-    def varies(entry: list) -> bool:
-        return entry[1] is None or any(map(varies, entry[3]))
-
-    all_text = not varies(wrapper)
-
-    def weight(entry: list) -> int:
-        return (entry[2] if all_text or entry[1] is None else 0) + sum(map(weight, entry[3]))
-
-    path, here = [], wrapper
-    while here[3]:
-        weights = [weight(c) for c in here[3]]
-        i = max(range(len(weights)), key=weights.__getitem__)
-        if here[3][i][0].split(" ")[0] in TEXT_BLOCKS or weights[i] < weight(here) or not weights[i]:
-            break
-        path.append(i)
-        here = here[3][i]
-    return path
-
-
-def main_text(html: str, wrapper: list | None) -> str:
-    """The text of the page's content element under the host's wrapper."""
-    page = outline([parse(html)])
-    for frame in (wrapper, merged(None, page)):
-        if frame is None:
-            continue
-        here, (_, pairs) = frame, match(frame, page)
-        found, top = page, pairs
-        for i in content_path(frame):
-            wanted = here[3][i]
-            pair = next((p for p in pairs if p[0] is wanted), None)
-            if pair is None:
-                found = None
-                break
-            here, found, pairs = pair
-        if found is None:
-            continue
-        constant = frozenset()
-        if not _constant(here):
-            constant = frozenset(id(n) for p in pairs if _constant(p[0]) for n in p[1][4])
-        text = "\n".join(t for n in found[4] for t in blocks(n, constant))
-        if text:
-            return text
-    return ""
-
+def group_hashes(found: list[tuple[str, int, int]]) -> dict[int, int]:
+    """A hash of each group's place and whole text."""
+    hashes: dict = {}
+    for text, group, place in found:
+        if group not in hashes:
+            hashes[group] = blake2b(b"%d" % place, digest_size=8)
+        hashes[group].update(b"\n" + text.encode("utf-8", "replace"))
+    return {group: int.from_bytes(h.digest(), "big", signed=True) for group, h in hashes.items()}
 
-def _constant(entry: list) -> bool:
-    return entry[1] is not None and all(map(_constant, entry[3]))
 
+def main_text(html: str, wrapper: frozenset[int]) -> str:
+    """The text of the page without the groups that its host's wrapper has."""
+    found = groups(parse(html))
+    hashes = group_hashes(found)
+    own = [text for text, group, _ in found if hashes[group] not in wrapper]
+    return "\n".join(own or [text for text, _, _ in found])
 
-def host_wrappers(pages: DataFrame, spread: int = 64) -> DataFrame:
-    """host and wrapper (JSON) from all ``pages`` (host, html)."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, list] = {}
-        for batch in batches:
-            for host, html in zip(batch["host"], batch["html"]):
-                if html:
-                    known[host] = merged(known.get(host), outline([parse(html)]))
-        if known:
-            yield pd.DataFrame({"host": list(known), "wrapper": [json.dumps(w) for w in known.values()]})
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = None
-        for text in sorted(rows["wrapper"]):
-            wrapper = merged(wrapper, json.loads(text))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """host and wrapper (hashes of repeated groups) from all ``pages`` (host, html)."""
+    @F.pandas_udf("array<long>")
+    def read(html: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(group_hashes(groups(parse(h))).values())) for h in html], dtype=object)
 
-    kind = "host string, wrapper string"
-    parts = pages.mapInPandas(read, kind).withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(spread)))
-    return parts.groupBy("host", "part").applyInPandas(merge, kind).groupBy("host").applyInPandas(merge, kind)
+    texts = pages.filter("html != ''").select("host", read("html").alias("groups")).filter("size(groups) > 0").distinct()
+    # A NULL beside the groups of each page counts the pages.
+    counts = stored(texts.select("host", F.explode(F.concat("groups", F.array(F.lit(None).cast("long")))).alias("part"))
+                    .groupBy("host", "part").agg(F.count("*").alias("n")).filter("n > 1"), "counts")
+    totals = counts.filter("part IS NULL").select("host", F.col("n").alias("pages"))
+    least = F.least("pages", F.greatest(F.lit(LEAST_PAGES), F.col("pages") * LEAST_SHARE))
+    return (counts.filter("part IS NOT NULL").join(totals, "host").filter(F.col("n") >= least)
+            .groupBy("host").agg(F.sort_array(F.collect_list("part")).alias("wrapper")))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -257,13 +200,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        known: dict[str, list] = {}
-        texts = []
-        for page, text in zip(html, wrapper):
-            if text and text not in known:
-                known[text] = json.loads(text)
-            texts.append(main_text(page, known.get(text)) if page else "")
-        return pd.Series(texts, dtype=object)
+        return pd.Series([main_text(page, frozenset(() if known is None else known)) if page else ""
+                          for page, known in zip(html, wrapper)], dtype=object)
 
     return pages.join(wrappers, "host", "left").select("page_id", "url", extract("html", "wrapper").alias("text"))
 

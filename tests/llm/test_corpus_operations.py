@@ -251,6 +251,18 @@ def test_page_text_keeps_short_parts_beside_long_ones(spark):
     assert main_texts(spark, pairs) == [f"Short {i}\n{t}" for i, t in enumerate(long)]
 
 
+def test_page_text_of_hosts_with_several_layouts(spark):
+    # Made up: a menu and a copyright line that nothing marks, on pages with different bodies and on one without a body.
+    pages = []
+    for i in range(12):
+        body = ["<body class='home'>", "<body class='single'>"][i % 2] if i else ""
+        aside = "<section>Latest</section>" if i % 2 else ""
+        pages.append(f"{body}<div>Home News</div>{aside}<div><h1>Story {i}</h1><p>Text {i}</p><h2>Summary</h2></div><p>Copyright</p>")
+    assert main_texts(spark, pages) == [f"Story {i}\nText {i}\nSummary" for i in range(12)]
+    copies = ["<div>Menu</div><div>Same story</div>"] * 8 + ["<div>Menu</div><div>Other story</div>"]
+    assert main_texts(spark, copies) == ["Same story"] * 8 + ["Other story"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     slurs = ["grobnak", "grobnik", "vexlump", "vexlimp"]  # made-up insults that no list knows beforehand
     rows = []
