@@ -56,7 +56,6 @@ MARGIN_NAMES = re.compile(
     r"contentinfo|complementary|navigation)(?:$|[\s_-])", re.I)
 KINDS = {f"h{i}": "h" for i in range(1, 7)} | {"th": "td", "dt": "dd"}
 LEAST_SHARE, LEAST_PAGES = 0.1, 5  # of a host's pages that repeat a text of its wrapper
-DEEPEST = 100
 
 
 class Node:
@@ -77,6 +76,15 @@ class Node:
 def parse(html: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
+    opened: dict[str, list[int]] = {}  # positions in the stack of the open elements of each name
+
+    def last(tags) -> int:
+        return max((opened[t][-1] for t in tags if opened.get(t)), default=0)
+
+    def close(position: int) -> None:
+        while len(stack) > position:
+            opened[stack.pop().tag].pop()
+
     for token in TOKEN.finditer(html):
         if token.start() > at:
             stack[-1].parts.append(unescape(html[at:token.start()]))
@@ -86,24 +94,20 @@ def parse(html: str) -> Node:
             continue
         tag = tag.lower()
         if token["end"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+            if position := last((tag,)):
+                close(position)
             continue
         if tag in ("html", "!doctype"):
             continue
         if tag not in INLINE and tag not in EMPTY:  # a new block ends an open paragraph, and list items and cells their like
             closes = CLOSED_BY.get(tag, ()) + ("p",)
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in closes:
-                    del stack[i:]
-                    break
-                if stack[i].tag in HOLDERS and stack[i].tag not in closes:
-                    break
-        node = Node(tag, token["attributes"], any(n.tag in ("article", "main") for n in stack))
+            position = last(closes)
+            if position and position > last(HOLDERS.difference(closes)):
+                close(position)
+        node = Node(tag, token["attributes"], stack[-1].in_article or stack[-1].tag in ("article", "main"))
         stack[-1].parts.append(node)
-        if tag not in EMPTY and len(stack) < DEEPEST:
+        if tag not in EMPTY:
+            opened.setdefault(tag, []).append(len(stack))
             stack.append(node)
     if at < len(html):
         stack[-1].parts.append(unescape(html[at:]))
@@ -181,6 +185,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     def read(html: pd.Series) -> pd.Series:
         return pd.Series([sorted(set(group_hashes(groups(parse(h))).values())) for h in html], dtype=object)
 
+    read = read.asNondeterministic()  # or Spark reads each page once more for the filter
     texts = pages.filter("html != ''").select("host", read("html").alias("groups")).filter("size(groups) > 0").distinct()
     # A NULL beside the groups of each page counts the pages.
     counts = stored(texts.select("host", F.explode(F.concat("groups", F.array(F.lit(None).cast("long")))).alias("part"))

@@ -263,6 +263,15 @@ def test_page_text_of_hosts_with_several_layouts(spark):
     assert main_texts(spark, copies) == ["Same story"] * 8 + ["Other story"]
 
 
+def test_page_text_of_deep_and_wide_pages(spark):
+    # Made up: nested elements inside a comment part, unclosed tags, and many unnamed siblings.
+    deep = "<div>" * 3000 + "Nice" + "</div>" * 3000
+    pages = [f"<article><div class='comments'>{deep}Leak</div><p>Text {i}</p></article>" for i in range(3)]
+    assert main_texts(spark, pages) == [f"Text {i}" for i in range(3)]
+    pages = ["<div>Menu</div>" + "".join(f"<div>{'<b>' * 50}Part {i} {j}</div>" for j in range(200)) for i in range(3)]
+    assert main_texts(spark, pages) == ["\n".join(f"Part {i} {j}" for j in range(200)) for i in range(3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     slurs = ["grobnak", "grobnik", "vexlump", "vexlimp"]  # made-up insults that no list knows beforehand
     rows = []
