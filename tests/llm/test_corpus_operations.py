@@ -200,6 +200,20 @@ def test_a_text_of_many_rows_is_spread(spark):
     assert set(counts.values()) == {75}
 
 
+@pytest.mark.parametrize("n_single", [540, 0])
+def test_equal_texts_share_a_shard_where_they_fit(spark, n_single):
+    texts = ["same"] * 660 + [f"group {i // 5}" for i in range(800)] + [f"own {i}" for i in range(n_single)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.sharded(docs, 10).collect()
+    slots, shards = defaultdict(list), defaultdict(set)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+        shards[texts[r.doc_id]].add(r.shard)
+    assert len(rows) == len(texts) and all(sorted(s) == list(range(len(texts) // 10)) for s in slots.values())
+    split = [t for t, s in shards.items() if len(s) > 1 and t != "same"]
+    assert len(split) <= (0 if n_single else 9) and len(shards["same"]) <= 5
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(1500, 12)) * rng.uniform(0.5, 2, (1500, 1))
