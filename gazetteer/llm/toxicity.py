@@ -5,7 +5,8 @@ hand, and lists of words and word beginnings that stand out in texts labelled
 as toxic. A generative label model estimates from their votes how often each
 voter is right and which of them say the same, and gives every text a
 probability of being toxic. A linear classifier learns these probabilities
-from the words of the lists, and scores all texts.
+from the words of the lists, and scores all texts. Insults listed by hand have
+learnt weights too; only those in no labelled text get a fixed one.
 
 Learning takes at most ``SAMPLE`` labelled texts, chosen by a hash of doc_id.
 Scoring reads every text whole. Labels, language, source and doc_id are no
@@ -13,7 +14,7 @@ inputs of a score.
 
 NULL and empty texts get the score of a text without any listed word. Rows
 without a label, or with a NULL one, are scored but not learnt from. Without
-any toxic label only the lists written by hand are used. Repeated rows get
+any toxic label only insults that no labelled text has count. Repeated rows get
 equal scores; an empty table gives an empty result.
 """
 
@@ -137,8 +138,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
               .filter((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("n") + 1)))
               .orderBy(F.col("toxic").desc(), "part").limit(LISTED).select("part").toPandas()["part"].tolist())
     by_hand = sorted(INSULTS.difference(listed))
+    met = texts.select(F.explode("parts").alias("part")).filter(F.col("part").isin(by_hand)).distinct().toPandas()["part"]
+    fixed = dict.fromkeys(sorted(set(by_hand).difference(met)), 4.0)
     if not n_toxic:
-        return Classifier(dict.fromkeys(by_hand, 4.0), -3.0)
+        return Classifier(fixed, -3.0)
     lists = {part: crc32(part.encode()) % LISTS for part in listed}
     number = {part: i for i, part in enumerate(listed + by_hand)}
 
@@ -153,8 +156,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     target = label_model(np.stack(seen["votes"].to_numpy()), seen["toxic"].to_numpy())
     rows = np.repeat(np.arange(len(seen)), seen["parts"].map(len))
     weights, bias = fit_linear(rows, np.concatenate(seen["parts"].to_numpy()).astype(int), target, len(number))
-    known = dict(zip(number, weights.tolist()))
-    return Classifier(known | {w: max(known[w], 4.0) for w in by_hand if not known[w] < 0}, bias)
+    return Classifier(dict(zip(number, weights.tolist())) | fixed, bias)
 
 
 def with_toxicity(docs: DataFrame, classifier: Classifier, name: str = "score") -> DataFrame:

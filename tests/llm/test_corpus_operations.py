@@ -304,3 +304,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[5000][0] == scores[5001][0] < 0.3 <= scores[5002][0]
     kept = toxicity.without_toxic(docs, labels.limit(0))
     assert kept.count() == len(rows) - 1 and kept.columns == docs.columns
+
+
+@pytest.mark.parametrize("n_toxic", [100, 0])
+def test_listed_insults_of_clean_texts_are_learnt(spark, n_toxic):
+    # Made up: clean texts with a word that is an insult elsewhere, and toxic ones with an invented insult.
+    rows = [(i, prose(20) + (" grobnak" if i < n_toxic else " trash" if i % 4 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows + [(900, "take out the trash"), (901, "what a moron")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < n_toxic)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.with_toxicity(docs, toxicity.learn(docs, labels)).collect()}
+    assert scores[900] < toxicity.THRESHOLD and scores[900] < scores[901]
