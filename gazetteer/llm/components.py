@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,16 @@ def components(links: DataFrame, max_steps: int = 50) -> DataFrame:
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
         edges = stored(edges.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b")).filter("a != b").distinct(), "links")
     raise RuntimeError(f"components did not settle in {max_steps} steps")
+
+
+def merged_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, the smallest position that each position is linked with, after linking every i[k] with j[k]."""
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, root[i], low)
+        np.minimum.at(new, root[j], low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
