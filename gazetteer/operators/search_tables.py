@@ -50,24 +50,28 @@ def house_dedup(houses: DataFrame) -> DataFrame:
     return houses.groupBy(*HOUSE_KEY).agg(F.count(F.lit(1)).alias("record_count"))
 
 
+def house_rows(joined: DataFrame, *carried: str) -> DataFrame:
+    """Search rows of address rows joined to distinct houses (with ``h_aoguid``), and the columns to carry along."""
+    return joined.select(
+        with_house_name(F.col("search_name"), F.col("housenum"),
+                        house_label(F.col("housenum"), F.col("buildnum"), F.col("strucnum"))).alias("search_name"),
+        "addr_strucs",
+        F.struct(F.col("h_aoguid").alias("aoguid"), "housenum", "buildnum", "strucnum").cast(HOUSE_PART).alias("house_struc"),
+        "aoguid", "regioncode", "aolevel", house_sort_key(F.col("housenum")).alias("house_sort"), *carried)
+
+
+def placeholder_rows(addresses: DataFrame, *carried: str) -> DataFrame:
+    """Search rows of addresses without houses, and the columns to carry along."""
+    return addresses.select(
+        "search_name", "addr_strucs",
+        F.struct(*[F.lit(None).cast("string").alias(f) for f in HOUSE_PART.fieldNames()]).cast(HOUSE_PART).alias("house_struc"),
+        "aoguid", "regioncode", "aolevel", F.lit(None).cast("int").alias("house_sort"), *carried)
+
+
 def house_search_build(address_search: DataFrame, distinct_houses: DataFrame) -> DataFrame:
     """Each address row with each of its houses, or one placeholder row."""
     addr = address_search.select("aoguid", "search_name", "addr_strucs", "regioncode", "aolevel")
     h = distinct_houses.select(F.col("aoguid").alias("h_aoguid"), "housenum", "buildnum", "strucnum")
-    matched = (h.join(addr, h["h_aoguid"] == addr["aoguid"])
-               .select(with_house_name(F.col("search_name"), F.col("housenum"),
-                                       house_label(F.col("housenum"), F.col("buildnum"), F.col("strucnum")))
-                       .alias("search_name"),
-                       "addr_strucs",
-                       F.struct(F.col("h_aoguid").alias("aoguid"), "housenum", "buildnum", "strucnum")
-                       .cast(HOUSE_PART).alias("house_struc"),
-                       "aoguid", "regioncode", "aolevel",
-                       house_sort_key(F.col("housenum")).alias("house_sort")))
     with_houses = h.select(F.col("h_aoguid").alias("aoguid")).distinct()
-    placeholders = (addr.join(with_houses, "aoguid", "left_anti")
-                    .select("search_name", "addr_strucs",
-                            F.struct(*[F.lit(None).cast("string").alias(f) for f in HOUSE_PART.fieldNames()])
-                            .cast(HOUSE_PART).alias("house_struc"),
-                            "aoguid", "regioncode", "aolevel",
-                            F.lit(None).cast("int").alias("house_sort")))
-    return matched.unionByName(placeholders)
+    return house_rows(h.join(addr, h["h_aoguid"] == addr["aoguid"])).unionByName(
+        placeholder_rows(addr.join(with_houses, "aoguid", "left_anti")))

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.operators import loading
-from gazetteer.operators.hierarchy import ancestor_closure, child_edges, hierarchy_nodes, walk_edges
-from gazetteer.operators.paths import resolve_paths
-from gazetteer.operators.search_tables import ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS, address_search_build
+from gazetteer.operators.common import stored
+from gazetteer.operators.search_tables import ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS
 from gazetteer.plans.registry import Registry
 from gazetteer.plans.registry_sql import REGISTRY_CTES
 from gazetteer.plans.storage import read_stored, write_search_tables
+from gazetteer.plans.versioned_index import VersionedIndex
 from gazetteer.session import new_store
 from gazetteer.sources.tables import read_raw, write_partitioned
 
@@ -144,50 +144,22 @@ def search_tables_refresh(spark: SparkSession, root: str, folder: str | None = N
     return loading.union_all(frames).select("table_name", "regioncode", "row_count", "null_name_count")
 
 
-def _address_rows(addresses: DataFrame, entries: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    nodes = hierarchy_nodes(addresses, entries)
-    return address_search_build(resolve_paths(ancestor_closure(nodes, seeds=seeds)))
+def incremental_path_refresh(spark: SparkSession, root: str, release_id: int | None = None, folder: str | None = None) -> DataFrame:
+    """The address search table after one more release, refreshed from the stored one of the release before.
 
-
-def refresh_address_search(stored: DataFrame, addresses: DataFrame, entries: DataFrame,
-                           release_id: int) -> DataFrame:
-    """The address search table after release ``release_id``, rebuilt only where needed.
-
-    Touched objects are those with a loaded row in the release; every active
-    object below a touched one (walked down the new hierarchy) is affected
-    too.  Affected objects are resolved again; all others keep their rows.
+    The stored chains of parents tell which objects the release affects; all others keep their rows.
+    ``folder`` holds the table from run to run. Releases before ``release_id`` that it lacks are added first.
     """
-    touched = addresses.filter(F.col("release_id") == release_id).select("aoguid").distinct()
-    nodes = hierarchy_nodes(addresses, entries)
-    below = walk_edges(child_edges(nodes), touched.select(F.lit(0).alias("start_key"), F.col("aoguid").alias("node")),
-                       max_depth=None)
-    affected = touched.unionByName(below.select(F.col("node").alias("aoguid"))).distinct().checkpoint(eager=True)
-    rebuilt = _address_rows(addresses, entries, seeds=affected)
-    kept = stored.join(affected, "aoguid", "left_anti")
-    return kept.select(*ADDRESS_SEARCH_COLUMNS).unionByName(rebuilt.select(*ADDRESS_SEARCH_COLUMNS))
-
-
-def incremental_path_refresh(spark: SparkSession, root: str, release_id: int | None = None) -> DataFrame:
-    """Store the address search table of releases up to r - 1, then refresh it for r.
-
-    Returns the stored table for release r, equal to a full rebuild.
-    """
-    reg = Registry(spark, root)
-    if release_id is None:
-        release_id = reg.raw("release_log").agg(F.max("release_id")).first()[0]
-    if release_id < 2:
-        raise ValueError("the refresh applies a delta release: release_id must be at least 2")
-    folder = new_store(spark, "refresh")
-    before = reg.addresses.filter(F.col("release_id") <= release_id - 1)
-    previous = _address_rows(before, reg.entries).select(*ADDRESS_SEARCH_COLUMNS)
-    previous.write.mode("overwrite").parquet(f"{folder}/address_search/release-{release_id - 1}")
-    stored = read_stored(spark, f"{folder}/address_search/release-{release_id - 1}", previous.schema,
-                         ADDRESS_SEARCH_COLUMNS)
-    upto = reg.addresses.filter(F.col("release_id") <= release_id)
-    refreshed = refresh_address_search(stored, upto, reg.entries, release_id)
-    out = f"{folder}/address_search/release-{release_id}"
-    refreshed.write.mode("overwrite").parquet(out)
-    return read_stored(spark, out, refreshed.schema, ADDRESS_SEARCH_COLUMNS)
+    raw = Registry(spark, root)
+    ids = [r[0] for r in raw.raw("release_log").select("release_id").orderBy("release_id").collect()]
+    release_id = ids[-1] if release_id is None else release_id
+    if release_id <= ids[0]:
+        raise ValueError("the refresh applies a delta release, not the first one")
+    registry = Registry(spark, root, addresses=stored(raw.addresses, "addresses"))
+    index = VersionedIndex(spark, folder or new_store(spark, "refresh"))
+    index.extend(registry.addresses, None, registry.entries, max(r for r in ids if r < release_id))
+    index.extend(registry.addresses, None, registry.entries, release_id)
+    return index.table("address_search", release_id)
 
 
 def search_json_export(spark: SparkSession, root: str) -> DataFrame:
