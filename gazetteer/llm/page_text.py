@@ -12,6 +12,12 @@ away from it. The main text of a page is all its text but the wrapper's.
 A text belongs to the wrapper if a tenth of the host's pages have it, and five
 pages at least, or all if there are fewer. Pages with equal text count once, so
 copies of an article don't make it a part of the wrapper. All pages take part.
+Text inside an article element is never the wrapper's: articles may repeat each
+other's sections.
+
+Names such as "reviews", and form elements, mark what isn't the article, unless
+such an element takes up over half of the page and holds its heading or its only
+article: then the whole page stands in it.
 
 If a page has no other text than the wrapper's, nothing can be told from
 differences and all of it is returned. NULL and empty pages give an empty text;
@@ -40,11 +46,13 @@ TOKEN = re.compile(
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[/!?a-z][^>]*>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+HIDDEN = re.compile(r"""(?:^|["'\s])hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+CLASSES = re.compile(r"""\bclass\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym audio b bdi bdo big cite code data del dfn em font i img ins kbd label map mark meter nobr "
+                   "object output picture progress q rb rp rt rtc ruby s samp slot small source span strike strong sub sup time "
+                   "track tt u var video wbr".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote figcaption".split()) | INLINE
 CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 HOLDERS = frozenset("article main section div table ul ol dl body td blockquote".split())
@@ -60,16 +68,18 @@ LEAST_SHARE, LEAST_PAGES = 0.1, 5  # of a host's pages that repeat a text of its
 
 class Node:
     """An element: its name with class and id, and its texts and elements in page order."""
-    __slots__ = ("tag", "label", "margin", "in_article", "parts")
+    __slots__ = ("tag", "label", "margin", "in_article", "may_frame", "parts")
 
     def __init__(self, tag: str, attributes: str = "", inside_article: bool = False):
         names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))) if attributes else ""
         self.tag = tag
         self.in_article = inside_article
         self.label = f"{tag} {re.sub(r'[0-9]+', '', names)}".strip()
-        self.margin = (tag in MARGINS or tag == "header" and not inside_article
-                       or bool(attributes) and tag not in ("body", "html", "article", "main")
-                       and bool(MARGIN_NAMES.search(names) or HIDDEN.search(attributes)))
+        always = tag in MARGINS and tag != "form" or tag == "header" and not inside_article
+        can_be_named = bool(attributes) and tag not in ("body", "html", "article", "main")
+        always = always or can_be_named and bool(HIDDEN.search(CLASSES.sub("", attributes)))
+        self.may_frame = not always and (tag == "form" or can_be_named and bool(MARGIN_NAMES.search(names)))
+        self.margin = always or self.may_frame
         self.parts: list[Node | str] = []
 
 
@@ -77,13 +87,21 @@ def parse(html: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
     opened: dict[str, list[int]] = {}  # positions in the stack of the open elements of each name
+    begun: dict[str, int] = {}  # how many elements of each name have begun
+    frames = {}  # for open elements that may hold the whole page: where they begin, and what had begun by then
 
     def last(tags) -> int:
         return max((opened[t][-1] for t in tags if opened.get(t)), default=0)
 
-    def close(position: int) -> None:
+    def close(position: int, end: int) -> None:
         while len(stack) > position:
-            opened[stack.pop().tag].pop()
+            node = stack.pop()
+            opened[node.tag].pop()
+            if node.may_frame:
+                start, before = frames.pop(len(stack))
+                held = {tag: begun.get(tag, 0) - before.get(tag, 0) for tag in ("h1", "main", "article", "p")}
+                framed = held["h1"] or held["main"] or held["article"] == 1 or node.tag == "form" and held["p"]
+                node.margin = not framed or 2 * (end - start) <= len(html)
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -95,7 +113,7 @@ def parse(html: str) -> Node:
         tag = tag.lower()
         if token["end"]:
             if position := last((tag,)):
-                close(position)
+                close(position, at)
             continue
         if tag in ("html", "!doctype"):
             continue
@@ -103,14 +121,18 @@ def parse(html: str) -> Node:
             closes = CLOSED_BY.get(tag, ()) + ("p",)
             position = last(closes)
             if position and position > last(HOLDERS.difference(closes)):
-                close(position)
+                close(position, token.start())
         node = Node(tag, token["attributes"], stack[-1].in_article or stack[-1].tag in ("article", "main"))
         stack[-1].parts.append(node)
         if tag not in EMPTY:
+            if node.may_frame:
+                frames[len(stack)] = token.start(), dict(begun)
+            begun[tag] = begun.get(tag, 0) + 1
             opened.setdefault(tag, []).append(len(stack))
             stack.append(node)
     if at < len(html):
         stack[-1].parts.append(unescape(html[at:]))
+    close(1, len(html))
     return root
 
 
@@ -120,13 +142,14 @@ def kind(node: Node) -> str:
     return f"{KINDS.get(tag, tag)} {names}"
 
 
-def groups(root: Node) -> list[tuple[str, int, int]]:
+def groups(root: Node) -> list[tuple[str, int, int | None]]:
     """(text, group, place) of the text blocks in page order, without margins.
 
-    ``place`` is a hash of the names of the elements around the group.
+    ``place`` is a hash of the names of the elements around the group, None inside an article.
     """
     found, line = [], []
-    places, known = [0], {}
+    places: list[int | None] = [0]
+    known = {}
 
     def end_block(group: int) -> None:
         if text := " ".join("".join(line).split()):
@@ -155,18 +178,19 @@ def groups(root: Node) -> list[tuple[str, int, int]]:
                 if part.tag in TEXT_BLOCKS:
                     own = known.setdefault((group, kind(part)), own)
                 if own == len(places):
-                    places.append(crc32(KINDS.get(part.tag, part.tag).encode(), places[group]))
+                    outer = places[group]
+                    places.append(None if outer is None or part.tag == "article" else crc32(KINDS.get(part.tag, part.tag).encode(), outer))
             open_nodes.append((iter(part.parts), own, True))
     end_block(0)
     return found
 
 
-def group_hashes(found: list[tuple[str, int, int]]) -> dict[int, int]:
+def group_hashes(found: list[tuple[str, int, int | None]]) -> dict[int, int]:
     """A hash of each group's place and whole text."""
     hashes: dict = {}
     for text, group, place in found:
         if group not in hashes:
-            hashes[group] = blake2b(b"%d" % place, digest_size=8)
+            hashes[group] = blake2b(str(place).encode(), digest_size=8)
         hashes[group].update(b"\n" + text.encode("utf-8", "replace"))
     return {group: int.from_bytes(h.digest(), "big", signed=True) for group, h in hashes.items()}
 
@@ -175,7 +199,7 @@ def main_text(html: str, wrapper: frozenset[int]) -> str:
     """The text of the page without the groups that its host's wrapper has."""
     found = groups(parse(html))
     hashes = group_hashes(found)
-    own = [text for text, group, _ in found if hashes[group] not in wrapper]
+    own = [text for text, group, place in found if place is None or hashes[group] not in wrapper]
     return "\n".join(own or [text for text, _, _ in found])
 
 

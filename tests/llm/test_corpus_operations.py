@@ -286,6 +286,20 @@ def test_page_text_of_deep_and_wide_pages(spark):
     assert main_texts(spark, pages) == ["\n".join(f"Part {i} {j}" for j in range(200)) for i in range(3)]
 
 
+def test_page_text_keeps_what_looks_like_a_margin(spark):
+    # Made up: articles with sections that others repeat, in a form that holds the page, and under telling names.
+    pages = [f"<div>Menu</div><article><h1>Drug {i}</h1><p>Text {i}</p>{'<section><h2>Dosage</h2><p>One a day</p></section>' * (i < 6)}</article>"
+             for i in range(60)]
+    assert main_texts(spark, pages) == [f"Drug {i}\nText {i}" + "\nDosage\nOne a day" * (i < 6) for i in range(60)]
+    pages = [f"<body><form action='/'><div>Menu</div><p>Story {i} is long enough</p><input></form></body>" for i in range(6)]
+    assert main_texts(spark, pages) == [f"Story {i} is long enough" for i in range(6)]
+    pages = [f"<body><div class='reviews'><article><p>Review {i} of a film</p></article></div><form><p>Name</p></form></body>" for i in range(3)]
+    assert main_texts(spark, pages) == [f"Review {i} of a film" for i in range(3)]
+    pages = [f"<p class='text-lg hidden md:block'>Seen {i}</p><p hidden>No</p><p class='a' hidden>No</p>"
+             f"<p>one <ruby>a<rt>b</rt></ruby> three <picture><source><img></picture>four {i}</p>" for i in range(3)]
+    assert main_texts(spark, pages) == [f"Seen {i}\none ab three four {i}" for i in range(3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     slurs = ["grobnak", "grobnik", "vexlump", "vexlimp"]  # made-up insults that no list knows beforehand
     rows = []
