@@ -131,6 +131,6 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def with_copies(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it. Rows that share a doc_id share its copies."""
-    copies = mixed(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("mixed_copies"))
-    return (docs.join(copies.hint("merge"), docs["doc_id"] == copies["mixed_id"])
-            .withColumn("mixed_id", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(*docs.columns))
+    copies = mixed(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # so that no name of a column clashes
+    return rows.join(copies.hint("merge"), "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -199,4 +199,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without those that score at or over the threshold."""
-    return with_toxicity(docs, learnt_from(docs, labels), "toxicity_score").filter(F.col("toxicity_score") < threshold).select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # so that no name of a column clashes
+    return with_toxicity(rows, learnt_from(docs, labels)).filter(F.col("score") < threshold).select("row.*")

@@ -286,6 +286,14 @@ def test_page_text_of_deep_and_wide_pages(spark):
     assert main_texts(spark, pages) == ["\n".join(f"Part {i} {j}" for j in range(200)) for i in range(3)]
 
 
+def test_filters_keep_columns_of_any_name(spark, docs):
+    rows = docs.selectExpr("*", "'a' AS score", "'b' AS mixed_id", "'c' AS row", "'d' AS copies_", "doc_id AS toxicity_score")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(40)], "doc_id long, toxic int")
+    for kept in (toxicity.without_toxic(rows, labels), source_mixing.with_copies(rows)):
+        assert kept.columns == rows.columns and kept.count()
+        assert kept.filter("toxicity_score != doc_id OR mixed_id != 'b' OR row != 'c' OR score != 'a'").isEmpty()
+
+
 def test_page_text_keeps_what_looks_like_a_margin(spark):
     # Made up: articles with sections that others repeat, in a form that holds the page, and under telling names.
     pages = [f"<div>Menu</div><article><h1>Drug {i}</h1><p>Text {i}</p>{'<section><h2>Dosage</h2><p>One a day</p></section>' * (i < 6)}</article>"
