@@ -1,11 +1,10 @@
 """Walking the parent links of active address rows.
 
 The hierarchy is an adjacency list: a row's parents are the active rows whose
-``aoguid`` equals its ``parentguid``.  Walks are level-synchronous self-joins:
-each round joins the current frontier to the parent (or child) rows and cuts
-the lineage with a reliable checkpoint in the shared folder, so a lost
-executor recomputes at most one round.  Each round shuffles the frontier and
-the narrow link rows.  Hot keys (region roots, a very large settlement) are split
+``aoguid`` equals its ``parentguid``.  Walks are self-joins in rounds: each
+round joins the current frontier to known walks or to the links and cuts the
+lineage with a reliable checkpoint in the shared folder, so a lost executor
+recomputes at most one round.  Only narrow rows are shuffled.  Hot keys (region roots, a very large settlement) are split
 by adaptive execution's skew-join handling.
 """
 
@@ -43,36 +42,31 @@ def _partitioned(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n, key).checkpoint(eager=True)
 
 
-def ancestor_closure(nodes: DataFrame, max_depth: int = MAX_DEPTH, seeds: DataFrame | None = None) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Every step of every upward walk from the active rows of each object.
 
     Returns ``seed_aoguid, depth`` and the reached row's columns.  An object
     with k active rows starts k walks, and every branch is kept.  The walk
-    stops at a missing or inactive parent and may cross regions.  ``seeds``
-    (a frame of ``aoguid``) limits the walks to those objects.
+    stops at a missing or inactive parent and may cross regions.
+
+    Each round continues the longest walks with all known walks of the parent
+    they have reached, so their length doubles and few rounds are needed.
     """
     carried = [c for c in nodes.columns if c != "parentguid"]
-    parents = _partitioned(nodes, "aoguid")
-    starts = nodes if seeds is None else nodes.join(seeds.select("aoguid").distinct(), "aoguid", "left_semi")
-    frontier = (starts.select(F.col("aoguid").alias("seed_aoguid"), F.lit(0).alias("depth"),
-                              *nodes.columns)
-                .checkpoint(eager=True))
-    steps = [frontier]
-    depth = 0
+    known = longest = _partitioned(nodes.select(F.col("aoguid").alias("seed_aoguid"), F.lit(0).alias("depth"), *nodes.columns), "seed_aoguid")
+    reach = 0
     while True:
-        step = (frontier.select("seed_aoguid", (F.col("depth") + 1).alias("depth"),
-                                F.col("parentguid").alias("_up"))
-                .join(parents, F.col("_up") == parents["aoguid"])
-                .drop("_up")
-                .checkpoint(eager=True))
-        if step.isEmpty():
-            break
-        depth += 1
-        if depth > max_depth:
+        steps = (longest.select(F.col("seed_aoguid").alias("_seed"), F.col("parentguid").alias("_up"))
+                 .join(known, F.col("_up") == F.col("seed_aoguid"))
+                 .withColumns({"seed_aoguid": F.col("_seed"), "depth": F.col("depth") + (reach + 1)})
+                 .drop("_seed", "_up").checkpoint(eager=True))
+        if steps.isEmpty():
+            return known.select("seed_aoguid", "depth", *carried)
+        reach = 2 * reach + 1
+        if reach > max_depth and not steps.filter(F.col("depth") > max_depth).isEmpty():
             raise HierarchyTooDeep(f"a parent chain is longer than {max_depth} links")
-        steps.append(step)
-        frontier = step
-    return union_all(steps).select("seed_aoguid", "depth", *carried)
+        longest = steps.filter(F.col("depth") == reach)
+        known = known.unionByName(steps)
 
 
 def walk_edges(edges: DataFrame, starts: DataFrame, max_depth: int | None = MAX_DEPTH,

@@ -40,17 +40,33 @@ def store_load(folder: str, addresses: DataFrame, houses: DataFrame, dictionary:
      .withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/loads"))
 
 
+def _in_force(table_columns: list[str], load, later: list):
+    """What later loads left of a load's rows: a condition, or None if nothing is left."""
+    if "release_id" not in table_columns:  # the dictionary as a whole
+        return None if later else F.lit(True)
+    kept, replaced = F.lit(True), set()
+    for other in later:
+        by_region = other["regions"] is not None and "regioncode" in table_columns
+        if other["full"] and other["regions"] is None:
+            return None
+        if other["full"] and by_region:
+            replaced.update(other["regions"])
+        elif releases := sorted(set(other["releases"]) & set(load["releases"])):
+            again = F.col("release_id").isin(releases)
+            kept &= ~(again & F.col("regioncode").isin(other["regions"]) if by_region else again)
+    return kept & ~F.col("regioncode").isin(sorted(replaced)) if replaced else kept
+
+
 def stored_rows(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """The current rows of ``table``; one without regions (the dictionary) is replaced release by release."""
+    """The current rows of ``table``. The dictionary has no regions: its releases, or all of it, are replaced.
+
+    The plan grows with the number of loads: most of them replace nothing of others and add no condition.
+    """
     loads = spark.read.parquet(f"{folder}/loads").orderBy("committed_at").collect()
     frames = []
     for i, load in enumerate(loads):
-        rows = spark.read.schema(schema).parquet(f"{folder}/{load['load']}/{table}").select(*schema.fieldNames())
-        for later in loads[i + 1:]:
-            replaced = F.lit(True) if later["full"] and (later["regions"] is None or "regioncode" in rows.columns) \
-                else F.col("release_id").isin(later["releases"])
-            if later["regions"] is not None and "regioncode" in rows.columns:
-                replaced &= F.col("regioncode").isin(later["regions"])
-            rows = rows.filter(~replaced)
-        frames.append(rows)
+        kept = _in_force(schema.fieldNames(), load, loads[i + 1:])
+        if kept is not None:
+            rows = spark.read.schema(schema).parquet(f"{folder}/{load['load']}/{table}").select(*schema.fieldNames())
+            frames.append(rows.filter(kept))
     return loading.union_all(frames)

@@ -109,6 +109,8 @@ def test_deltas_complete_the_full_release_and_an_empty_region_is_emptied(spark,
     assert rows_of(stored_rows(spark, folder, "addrobj", schema), ADDRESS_LOAD_COLUMNS) == rows_of(registry.addresses, ADDRESS_LOAD_COLUMNS)
     assert rows_of(stored_rows(spark, folder, "house", registry.houses.schema), HOUSE_LOAD_COLUMNS) == rows_of(registry.houses, HOUSE_LOAD_COLUMNS)
 
+    assert rows_of(stored_rows(spark, folder, "socrbase", registry.dictionary.schema), ["seq", "scname"]) == rows_of(registry.dictionary, ["seq", "scname"])
+
     region = registry.addresses.first()["regioncode"]
     without = new_store(spark, "without-region")
     for table in ("addrobj", "house"):
