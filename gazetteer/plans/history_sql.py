@@ -124,3 +124,26 @@ runs AS (SELECT *, sum(CASE WHEN before = n - 1 AND old IS NOT DISTINCT FROM sea
                      OVER (PARTITION BY seed ORDER BY r) AS run FROM numbered)
 SELECT seed AS aoguid, min(r) AS from_release, max(r) AS to_release, any_value(search_name) AS search_name
 FROM runs GROUP BY seed, run"""
+
+# Every search is asked again at the moment at which each release was published.
+RELEASE_SEARCH_IMPACT_SQL = f"""
+WITH search_requests AS (
+  SELECT row_number() OVER (ORDER BY pattern, max_rows, release_id) AS request_id, pattern, max_rows,
+    published_at AS requested_at, published_at AS received_at
+  FROM (SELECT DISTINCT pattern, max_rows FROM main.search_requests), main.release_log),
+answers AS (
+  SELECT pattern, max_rows AS n, release_id AS r, rank, concat_ws('|', tier, coalesce(search_name, '-'), addr_strucs, house_struc) AS line
+  FROM ({SEARCH_AS_OF_REQUEST_SQL}) JOIN search_requests USING (request_id)),
+steps AS (SELECT release_id, lag(release_id) OVER (ORDER BY release_id) AS before FROM main.release_log),
+sides AS (
+  SELECT release_id, pattern, n, rank, line, true AS new FROM answers JOIN steps ON r = release_id WHERE before IS NOT NULL
+  UNION ALL SELECT release_id, pattern, n, rank, line, false FROM answers JOIN steps ON r = before),
+lines AS (SELECT release_id, pattern, n, line, count(*) FILTER (NOT new) AS old, count(*) FILTER (new) AS now FROM sides GROUP BY ALL),
+lists AS (
+  SELECT release_id, pattern, n, coalesce(list(line ORDER BY rank) FILTER (NOT new), []) AS old,
+    coalesce(list(line ORDER BY rank) FILTER (new), []) AS now
+  FROM sides GROUP BY ALL)
+SELECT a.release_id, a.pattern, a.n, sum(b.old) AS rows_before, sum(b.now) AS rows_after,
+  sum(greatest(b.old - b.now, 0)) AS rows_lost, sum(greatest(b.now - b.old, 0)) AS rows_gained
+FROM lists a JOIN lines b ON b.release_id = a.release_id AND b.pattern = a.pattern AND b.n IS NOT DISTINCT FROM a.n
+WHERE a.old <> a.now GROUP BY a.release_id, a.pattern, a.n"""
