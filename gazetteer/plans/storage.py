@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gazetteer.operators.pattern_index import TextIndex, index_texts
 from gazetteer.operators.search_tables import (ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS, address_order,
                                                house_order)
+from gazetteer.schemas import ADDRESS_PATH, HOUSE_PART
 from gazetteer.session import new_store
 
+TABLES = ("address_search", "house_search")
+_TYPES = {"addr_strucs": ADDRESS_PATH, "house_struc": HOUSE_PART, "aolevel": T.IntegerType(), "house_sort": T.IntegerType()}
+
 
 def write_sorted(df: DataFrame, path: str, order) -> None:
     """Write rows range-partitioned and sorted in ``order``, one folder per region.
@@ -40,10 +45,24 @@ def write_search_tables(address_search: DataFrame, house_search: DataFrame | Non
 
 def numbered_search_tables(reg, folder: str) -> tuple[DataFrame, DataFrame]:
     """Build and store both search tables, and read them back with ``row_id``, which follows their order."""
-    tables = reg.address_search.select(*ADDRESS_SEARCH_COLUMNS), reg.house_search.select(*HOUSE_SEARCH_COLUMNS)
-    paths = write_search_tables(*tables, folder)
-    return tuple(reg.spark.read.schema(T.StructType(t.schema.fields + [T.StructField("row_id", T.LongType())])).parquet(p)
-                 for t, p in zip(tables, paths))
+    write_search_tables(reg.address_search, reg.house_search, folder)
+    return open_search_tables(reg.spark, folder)
+
+
+def open_search_tables(spark, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both search tables that are stored in ``folder``, with ``row_id``."""
+    return tuple(spark.read.schema(T.StructType(
+        [T.StructField(c, _TYPES.get(c, T.StringType())) for c in columns] + [T.StructField("row_id", T.LongType())]))
+        .parquet(f"{folder}/{name}") for name, columns in zip(TABLES, (ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS)))
+
+
+def index_search_tables(tables: tuple[DataFrame, DataFrame], folder: str) -> list[TextIndex]:
+    """Store the index of each numbered search table beside them."""
+    return [index_texts(table, f"{folder}/{name}_index") for table, name in zip(tables, TABLES)]
+
+
+def open_indexes(spark, folder: str) -> list[TextIndex]:
+    return [TextIndex(spark, f"{folder}/{name}_index") for name in TABLES]
 
 
 def store_search_tables(reg, houses: bool = True, folder: str | None = None):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gazetteer.functions.patterns import lone_backslash, matches_literal
 from gazetteer.operators.hierarchy import HierarchyTooDeep, descendant_walk
 from gazetteer.operators.ordering import ordered_positions
-from gazetteer.operators.pattern_index import PatternMatches, analyse_keys, pattern_key
+from gazetteer.operators.pattern_index import PatternMatches, analyse_keys, index_texts, pattern_key
 from gazetteer.plans import estimates, loads
 from gazetteer.plans.registry import Registry
 from gazetteer.session import new_store
@@ -76,7 +76,7 @@ def test_pattern_matches_equal_a_scan(spark):
     patterns = ["%", "", "_", "__", "%_%_%", "%МИР%", "%м_р%", "г%д_1", "a\\%b", "a\\_b", "%\\b", "a%b", "%е%", "абв_", "абв", "%xyz%", "x", "\\", None]
     table = spark.createDataFrame([(i << 12, t) for i, t in enumerate(texts)], "row_id long, search_name string")
     keys = spark.createDataFrame([(p,) for p in patterns], "pattern string").withColumn("key", pattern_key(F.col("pattern")))
-    found = PatternMatches(table, keys)
+    found = PatternMatches(index_texts(table, new_store(spark, "index")), keys)
     limits = keys.filter("key IS NOT NULL").select("key", F.when(F.col("key") != "%", 4).alias("limit"))
     counts = {r.key: r.n for r in found.counts("n").collect()}
     first = {}
