@@ -243,15 +243,12 @@ def delta_release_append(spark: SparkSession, root: str, folder: str | None = No
     return report.select("release_id", "table_name", "regioncode", *REPORT_COUNTS)
 
 
-def release_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Keep one current record per aoid (and per houseid), latest release winning.
+def merged_records(reg: Registry) -> tuple[DataFrame, DataFrame]:
+    """The latest record of each aoid and of each houseid.
 
     The winner per key is a ``max_by`` aggregate, so keys merge with partial
-    aggregation and no window over a whole table.  Both merged tables are
-    stored; the address table is returned.
+    aggregation and no window over a whole table.
     """
-    folder = new_store(spark, "merged")
-    reg = Registry(spark, root)
     addr = reg.classified_addresses
     # The purge is deferred until after the merge; every other rule still applies.
     deferred = (F.col("stage") == "purged") & loading.first_too_wide(ADDRESS_QUARANTINE_WIDTHS).isNull()
@@ -262,12 +259,22 @@ def release_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.max_by(F.struct(*cols), F.col("release_id")).alias("w"))
                .select("aoid", "w.*")
                .filter(~loading.purged(F.col("livestatus"), F.col("actstatus"))))
-    write_partitioned(winners.select(*loading.ADDRESS_LOAD_COLUMNS), f"{folder}/addrobj")
     houses = reg.houses
     hcols = [c for c in houses.columns if c != "houseid"]
     house_winners = (houses.groupBy("houseid")
                      .agg(F.max_by(F.struct(*hcols), F.col("release_id")).alias("w"))
                      .select("houseid", "w.*"))
+    return winners, house_winners
+
+
+def release_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one current record per aoid (and per houseid), latest release winning.
+
+    Both merged tables are stored; the address table is returned.
+    """
+    folder = new_store(spark, "merged")
+    winners, house_winners = merged_records(Registry(spark, root))
+    write_partitioned(winners.select(*loading.ADDRESS_LOAD_COLUMNS), f"{folder}/addrobj")
     write_partitioned(house_winners.select(*loading.HOUSE_LOAD_COLUMNS), f"{folder}/house")
     stored = read_partitioned(spark, f"{folder}/addrobj", winners.select(*loading.ADDRESS_LOAD_COLUMNS).schema,
                               loading.ADDRESS_LOAD_COLUMNS)
