@@ -127,13 +127,17 @@ def descendants_of_guid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subtree_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Active objects and distinct houses in each active object's subtree.
+    """Active objects and distinct houses in each active object's subtree."""
+    return counted_subtrees(Registry(spark, root))
+
+
+def counted_subtrees(reg: Registry) -> DataFrame:
+    """See :func:`subtree_counts`.
 
     The upward closure read backwards gives every (ancestor, descendant)
     pair; counting per ancestor uses partial aggregation, so a region root
     with a third of all objects below it is summed across many tasks.
     """
-    reg = Registry(spark, root)
     pairs = (reg.closure.filter(F.col("depth") > 0)
              .select(F.col("aoguid").alias("ancestor"), F.col("seed_aoguid").alias("descendant"))
              .distinct())
