@@ -17,7 +17,9 @@ Frequent bands are split into blocks of ``CHUNK`` by ``CHUNK`` documents, so
 no task gets a whole group, and no partner is left out.
 
 A text of fewer words than a shingle is one shingle; NULL, empty and wordless
-texts have none and no links. ``doc_id`` has to be unique. An empty table
+texts have none and no links. Repeated rows count as copies of each other; one
+``doc_id`` must not stand for different texts. Rows without a doc_id can't be
+named by a link: they have none, and the filter keeps them. An empty table
 gives an empty result; other columns are ignored.
 """
 
@@ -168,7 +170,9 @@ def similarity_join(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     least = least_agreeing(threshold)
-    docs = docs.select("doc_id", "text")
+    unnamed = docs.filter("doc_id IS NULL").select(*[F.lit(None).cast("long").alias(c) for c in ("doc_id", "class_id")],
+                                                   F.lit(0).cast("long").alias("n_links"), F.lit(None).cast("long").alias("copy_of"))
+    docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -188,7 +192,7 @@ def similarity_join(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sketches = stored(docs.mapInPandas(sketch, "doc_id long, same binary, minhash binary, bands array<long>"), "sketches")
     classes = stored(sketches.filter("same IS NOT NULL").groupBy("same").agg(
         F.min("doc_id").alias("doc"), F.count("*").alias("copies")), "classes")
-    speakers = sketches.join(classes.select("doc", "copies"), F.col("doc_id") == F.col("doc"))
+    speakers = sketches.join(classes.select("doc", "copies"), F.col("doc_id") == F.col("doc")).dropDuplicates(["doc"])
 
     keys = stored(speakers.select("doc", F.posexplode("bands").alias("band", "key")), "bands")
     repeated = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
@@ -214,7 +218,7 @@ def similarity_join(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             if len(batch):
                 yield pd.DataFrame({"doc": batch["doc_id"], "hashes": [shingles(t or "").tobytes() for t in batch["text"]]})
 
-    sets = docs.mapInPandas(shingle_sets, "doc long, hashes binary")
+    sets = docs.mapInPandas(shingle_sets, "doc long, hashes binary").dropDuplicates(["doc"])
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["block", "doc"], kind="stable", ignore_index=True)
@@ -234,7 +238,7 @@ def similarity_join(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sketches.select("doc_id", "same").join(known, "same", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("doc", "doc_id").alias("copy_of"))
+        F.coalesce("doc", "doc_id").alias("copy_of")).unionByName(unnamed)
 
 
 def document_links(spark: SparkSession, root: str) -> DataFrame:
@@ -244,4 +248,4 @@ def document_links(spark: SparkSession, root: str) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with the smallest doc_id of each near-duplicate class."""
-    return with_ids(docs, similarity_join(docs, threshold).filter("doc_id = class_id"))
+    return with_ids(docs, similarity_join(docs, threshold).filter("doc_id = class_id")).unionByName(docs.filter("doc_id IS NULL"))

@@ -146,6 +146,17 @@ def test_similarity_join_finds_all_links(docs, no_docs, texts):
     assert near_duplicates.similarity_join(no_docs).count() == 0
 
 
+def test_repeated_rows_are_copies_and_rows_without_id_are_kept(spark):
+    text = prose(60)
+    rows = [(5, text), (5, text), (5, text), (7, text + " end"), (7, text + " end"), (None, text), (9, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.similarity_join(docs)
+    assert Counter(tuple(r) for r in found.select("doc_id", "class_id", "n_links").collect()) == {
+        (5, 5, 4): 3, (7, 5, 4): 2, (9, 9, 0): 1, (None, None, 0): 2}
+    kept = near_duplicates.without_near_copies(docs)
+    assert Counter(r.doc_id for r in kept.collect()) == {5: 3, 9: 1, None: 2}
+
+
 def test_large_group_of_near_copies_is_split_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK", 8)
     words = prose(200).split()
