@@ -12,6 +12,10 @@ Field types: C (text, trailing blanks trimmed, blank is ''), N and F
 (numbers; blank is NULL), D (date, emitted as 'YYYY-MM-DD' text so that the
 load's date repair sees the registry's placeholder), L (logical).
 
+Files of several releases may differ in their fields: the schema holds the
+fields of all files, each with a type that fits every file, and a field that a
+file lacks is NULL there. Filters on ``source_file`` choose the files to read.
+
 Usage::
 
     register(spark)
@@ -22,9 +26,12 @@ from __future__ import annotations
 
 import fnmatch
 import struct
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, StringContains,
+                                    StringEndsWith, StringStartsWith)
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
@@ -73,9 +80,21 @@ def spark_type(field: Field):
     return DoubleType()
 
 
-def schema_of(header: Header) -> StructType:
-    fields = [StructField(f.name, spark_type(f)) for f in header.fields]
-    return StructType(fields + [StructField("source_file", StringType()), StructField("is_deleted", BooleanType())])
+def common_type(a, b):
+    """A type that holds the values of both."""
+    numbers = [IntegerType(), LongType(), DoubleType()]
+    if a == b:
+        return a
+    return max(a, b, key=numbers.index) if a in numbers and b in numbers else StringType()
+
+
+def schema_of(headers: Iterable[Header]) -> StructType:
+    """The fields of all headers, in the order in which they first appear."""
+    types = {}
+    for header in headers:
+        for f in header.fields:
+            types[f.name] = common_type(types.get(f.name, spark_type(f)), spark_type(f))
+    return StructType([StructField(name, kind) for name, kind in types.items()] + [StructField("source_file", StringType()), StructField("is_deleted", BooleanType())])
 
 
 def _filesystem(path: str):
@@ -120,6 +139,23 @@ def read_header(path: str) -> Header:
         return parse_header(head + f.read(max(header_length - 32, 0)))
 
 
+def read_headers(paths: list[str]) -> list[Header]:
+    """Headers of many files; they are short, so waiting for storage takes most of the time."""
+    with ThreadPoolExecutor(32) as pool:
+        return list(pool.map(read_header, paths))
+
+
+def aligned(batch, schema: StructType):
+    """``batch`` with the columns and types of ``schema``; columns it lacks are NULL."""
+    import pyarrow as pa
+
+    kinds = {StringType(): pa.string(), BooleanType(): pa.bool_(), IntegerType(): pa.int32(), LongType(): pa.int64(),
+             DoubleType(): pa.float64()}
+    columns = [batch.column(f.name).cast(kinds[f.dataType]) if f.name in batch.schema.names
+               else pa.nulls(batch.num_rows, kinds[f.dataType]) for f in schema.fields]
+    return pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+
 def decode(buf: bytes, header: Header, encoding: str, source_file: str, include_deleted: bool):
     """Decode whole records into a pyarrow RecordBatch."""
     import numpy as np
@@ -194,29 +230,40 @@ class DbfReader(DataSourceReader):
         self.include_deleted = options.get("includeDeleted", "false").lower() == "true"
         self.split = int(options.get("recordsPerSplit", RECORDS_PER_SPLIT))
         self.schema = schema
+        self.name_tests = []
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Take over the filters on file names; Spark applies the others to the rows."""
+        tests = {EqualTo: str.__eq__, In: lambda name, names: name in names, StringStartsWith: str.startswith,
+                 StringEndsWith: str.endswith, StringContains: str.__contains__}
+        for f in filters:
+            if type(f) in tests and f.attribute == ("source_file",):
+                self.name_tests.append((tests[type(f)], f.value))
+            else:
+                yield f
 
     def partitions(self):
         parts = []
-        for p in list_files(self.path):
-            h = read_header(p)
+        paths = [p for p in list_files(self.path) if all(test(p.rpartition("/")[2], value) for test, value in self.name_tests)]
+        for p, h in zip(paths, read_headers(paths)):
             for first in range(0, h.records, self.split):
                 parts.append(DbfPartition(p, first, min(self.split, h.records - first)))
         return parts
 
-    def read(self, partition: DbfPartition):
+    def read(self, partition: DbfPartition | None):
+        if partition is None:  # Spark's only partition where no file has records
+            return
         header = read_header(partition.path)
         filesystem, local = _filesystem(partition.path)
         with filesystem.open_input_file(local) as f:
             f.seek(header.header_length + partition.first * header.record_length)
             buf = f.read(partition.count * header.record_length)
         name = partition.path.rpartition("/")[2]
-        batch = decode(buf, header, self.encoding, name, self.include_deleted)
-        wanted = [fl.name for fl in self.schema.fields]
-        yield batch.select([c for c in wanted if c in batch.schema.names])
+        yield aligned(decode(buf, header, self.encoding, name, self.include_deleted), self.schema)
 
 
 class DbfDataSource(DataSource):
-    """``spark.read.format("dbf")``: the schema comes from the first file's header."""
+    """``spark.read.format("dbf")``: the schema comes from the headers of all files."""
 
     @classmethod
     def name(cls) -> str:
@@ -226,14 +273,15 @@ class DbfDataSource(DataSource):
         files = list_files(self.options["path"])
         if not files:
             raise FileNotFoundError(f"no DBF file matches {self.options['path']}")
-        return schema_of(read_header(files[0]))
+        return schema_of(read_headers(files))
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return DbfReader(self.options, schema)
 
 
 def register(spark) -> None:
-    """Make ``format("dbf")`` available in this session."""
+    """Make ``format("dbf")`` available in this session, with filters on file names passed to it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(DbfDataSource)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from gazetteer.session import new_store
 from gazetteer.sources.dbf import read_dbf
 from tests.dbf_files import write_dbf
@@ -58,3 +60,27 @@ def test_large_file_spans_partitions_and_empty_file_reads(spark):
     assert len(rows) == 2_500
     assert sorted(r["counter"] for r in rows) == list(range(2_500))
     assert {r["source_file"] for r in rows} == {"HOUSE50.DBF"}
+
+
+def test_files_with_other_fields_are_read_by_their_own_headers(spark):
+    folder = _folder(spark)
+    write_dbf(f"{folder}/ADDROB01.DBF", FIELDS[:3], ROWS[:1])
+    wider = [("note", "C", 5, 0), ("aolevel", "N", 12, 0), ("offname", "C", 60, 0), ("aoguid", "N", 4, 0)]
+    write_dbf(f"{folder}/ADDROB02.DBF", wider, [{"note": "new", "aolevel": 12345678901, "offname": "Мира", "aoguid": 7}])
+    df = read_dbf(spark, folder)
+    assert dict(df.dtypes)["aolevel"] == "bigint" and dict(df.dtypes)["aoguid"] == "string"
+    rows = {r["source_file"]: (r["aoguid"], r["offname"], r["aolevel"], r["note"]) for r in df.collect()}
+    assert rows == {"ADDROB01.DBF": ("g-1", "Озёрный", 3, None), "ADDROB02.DBF": ("7", "Мира", 12345678901, "new")}
+
+
+def test_filters_on_file_names_skip_files(spark):
+    folder = _folder(spark)
+    for region in ("01", "02", "77"):
+        write_dbf(f"{folder}/ADDROB{region}.DBF", FIELDS, ROWS[:2])
+    df = read_dbf(spark, folder)
+    files = F.col("source_file")
+    for condition, n in ((files == "ADDROB77.DBF", 1), (files.isin("ADDROB01.DBF", "ADDROB77.DBF"), 2), (files.startswith("ADDROB0"), 2),
+                         (files.contains("B7"), 1), (files.endswith("2.DBF"), 1), (files == "HOUSE77.DBF", 0), (files != "ADDROB77.DBF", 3)):
+        chosen = df.filter(condition & (F.col("aolevel") == 7))
+        assert chosen.rdd.getNumPartitions() == max(n, 1)
+        assert chosen.count() == (2 if n == 3 else n)
