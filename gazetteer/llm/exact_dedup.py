@@ -11,9 +11,13 @@ A lookup joins a document's bucket to its seed and its slot to the slot's
 row, and compares all bytes of the digest. What is not in the index is
 grouped by digest on its own.
 
+An index can be stored in a folder. Later runs open it to drop what earlier
+corpora hold, and make the next index from it and their own documents.
+
 NULL texts count as empty, and empty texts equal each other. Rows that share
-a doc_id and a text all count and all are kept if that doc_id wins. Empty
-tables give empty results; other columns of the input are ignored.
+a doc_id and a text all count and all are kept if that doc_id wins. Rows
+without a doc_id count too, but never win over one that has it, and are kept.
+Empty tables give empty results; other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.llm.common import stored, text_or_empty, with_ids
-from gazetteer.session import ship_package
+from gazetteer.session import new_store, ship_package
 from gazetteer.sources.tables import read_raw
 
 PART = 20_000  # keys of a part on average
@@ -101,8 +105,8 @@ def perfect_seeds(bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.
     return seeds, slots
 
 
-def build_index(groups: DataFrame) -> DigestIndex:
-    """Index distinct digests (digest, keep_id, group_size)."""
+def build_index(groups: DataFrame, folder: str | None = None) -> DigestIndex:
+    """Index distinct digests (digest, keep_id, group_size) and store the index in ``folder``, which must not exist yet."""
     ship_package(groups.sparkSession)
     parts = max(1, -(-groups.count() // PART))
 
@@ -112,13 +116,28 @@ def build_index(groups: DataFrame) -> DigestIndex:
         return keys[["part", "bucket", "seed", "n_slots", "slot", "digest", "keep_id", "group_size"]]
 
     kind = dict(groups.dtypes)["keep_id"]
-    built = stored(_places(groups, parts).groupBy("part").applyInPandas(
-        build, f"part int, bucket int, seed long, n_slots long, slot long, digest binary, keep_id {kind}, group_size long"),
-        "digest-index")
+    folder = folder or new_store(groups.sparkSession, "digest-index")
+    _places(groups, parts).groupBy("part").applyInPandas(
+        build, f"part int, bucket int, seed long, n_slots long, slot long, digest binary, keep_id {kind}, group_size long"
+    ).withColumn("parts", F.lit(parts)).write.parquet(folder)
+    return open_index(groups.sparkSession, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> DigestIndex:
+    """The index that :func:`build_index` stored in ``folder``."""
+    built = spark.read.parquet(folder)
+    parts = built.agg(F.coalesce(F.max("parts"), F.lit(1))).first()[0]
     return DigestIndex(built.groupBy("part", "bucket").agg(F.first("seed").alias("seed"), F.first("n_slots").alias("n_slots")),
                        built.select("part", "slot", F.col("digest").alias("known"), "keep_id", "group_size"), parts)
 
 
+def extended(index: DigestIndex, digests: DataFrame, folder: str | None = None) -> DigestIndex:
+    """A new index of what ``index`` knows and of ``digests`` (doc_id, digest). Known texts keep their winner."""
+    known = index.slots.select(F.col("known").alias("digest"), "keep_id", "group_size", F.lit(0).alias("age"))
+    both = known.unionByName(grouped(digests).withColumn("age", F.lit(1)))
+    return build_index(both.groupBy("digest").agg(F.min_by("keep_id", "age").alias("keep_id"), F.sum("group_size").alias("group_size")), folder)
+
+
 def look_up(digests: DataFrame, index: DigestIndex) -> DataFrame:
     """``digests`` with keep_id and group_size of the index, NULL for those it doesn't hold."""
     slot = F.when(F.col("seed") < 0, -F.col("seed") - 1).otherwise(
@@ -141,13 +160,13 @@ def deduplicated(digests: DataFrame, index: DigestIndex) -> DataFrame:
     new = looked_up.filter("keep_id IS NULL").select("doc_id", "digest")
     new = new.join(grouped(new).withColumnRenamed("digest", "same"), F.col("digest") == F.col("same")).drop("same")
     both = looked_up.filter("keep_id IS NOT NULL").unionByName(new)
-    return both.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")
+    return both.select("doc_id", "keep_id", "group_size", F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(True)).alias("kept"), "digest")
 
 
-def repeated_documents(docs: DataFrame) -> DataFrame:
-    """Every document with the one that stays of its text, looked up in an index of the whole table."""
+def repeated_documents(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+    """Every document with the one that stays of its text, looked up in ``index`` or else in one of the whole table."""
     digests = stored(document_digests(docs), "digests")
-    return deduplicated(digests, build_index(grouped(digests)))
+    return deduplicated(digests, index or build_index(grouped(digests)))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +175,6 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text."""
-    return with_ids(docs, repeated_documents(docs).filter("kept"))
+def without_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+    """``docs`` with one row of each text; with an ``index`` of earlier corpora, only texts that are new to it."""
+    return with_ids(docs, repeated_documents(docs, index).filter("kept")).unionByName(docs.filter("doc_id IS NULL"))

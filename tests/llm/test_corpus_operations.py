@@ -12,6 +12,7 @@ import pytest
 
 from gazetteer.llm import (chat_formatting, components, exact_dedup, near_duplicates, nearest_vectors, page_text,
                            sharding, source_mixing, subword_codec, token_counts, toxicity)
+from gazetteer.session import new_store
 
 DOCS = "doc_id long, text string, source string, copies string, slot string, known string"
 random.seed(5)
@@ -146,6 +147,22 @@ def test_similarity_join_finds_all_links(docs, no_docs, texts):
     assert near_duplicates.similarity_join(no_docs).count() == 0
 
 
+def test_stored_index_of_known_texts_grows(spark):
+    corpus = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string")
+    first, second = corpus((1, "a"), (2, "A"), (3, "b")), corpus((10, "a"), (11, "c"), (12, "C"), (None, "d"), (None, "a"))
+    folder = new_store(spark, "known")
+    index = exact_dedup.build_index(exact_dedup.grouped(exact_dedup.document_digests(first)), f"{folder}/1")
+    exact_dedup.extended(index, exact_dedup.document_digests(second), f"{folder}/2")
+    ids = lambda docs, n: Counter(r.doc_id for r in exact_dedup.without_copies(docs, exact_dedup.open_index(spark, f"{folder}/{n}")).collect())
+    assert ids(second, 1) == {12: 1, None: 2} and ids(first, 1) == {2: 1, 3: 1}
+    assert ids(corpus((20, "c"), (21, "B"), (22, "e")), 2) == {22: 1}
+    known = exact_dedup.open_index(spark, f"{folder}/2").slots.collect()
+    assert Counter((r.keep_id, r.group_size) for r in known) == {(2, 4): 1, (3, 1): 1, (12, 2): 1, (None, 1): 1}
+    rows = exact_dedup.repeated_documents(second).collect()
+    assert Counter((r.doc_id, r.keep_id, r.kept) for r in rows) == {
+        (10, 10, True): 1, (11, 12, False): 1, (12, 12, True): 1, (None, None, True): 1, (None, 10, True): 1}
+
+
 def test_repeated_rows_are_copies_and_rows_without_id_are_kept(spark):
     text = prose(60)
     rows = [(5, text), (5, text), (5, text), (7, text + " end"), (7, text + " end"), (None, text), (9, None), (None, None)]
