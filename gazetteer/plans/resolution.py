@@ -100,13 +100,13 @@ def _for_each_lookup(lookups: DataFrame, rows: DataFrame) -> DataFrame:
 def children_of_guid(spark: SparkSession, root: str) -> DataFrame:
     """Active objects directly below each requested object, by formatted name."""
     reg = Registry(spark, root)
-    starts = _active_lookups(reg).withColumnRenamed("aoguid", "start")
-    kids = reg.nodes.select("parentguid", "aoguid", "aolevel", "formatted")
-    rows = (starts.join(kids, starts["start"] == kids["parentguid"])
-            .select("lookup_id", "aoguid", "aolevel", "formatted").distinct())
+    lookups = _active_lookups(reg)
+    starts = lookups.select(F.col("aoguid").alias("start")).distinct()
+    kids = reg.nodes.select(F.col("parentguid").alias("start"), "aoguid", "aolevel", "formatted")
+    rows = starts.join(kids, "start").distinct()
     keys = ["formatted", "aolevel", "aoguid"]
-    return positions_within(rows, ["lookup_id"], [F.asc_nulls_last(c) for c in keys], keys).select(
-        "lookup_id", "position", "aoguid", "aolevel", "formatted")
+    placed = positions_within(rows, ["start"], [F.asc_nulls_last(c) for c in keys], keys)
+    return _for_each_lookup(lookups, placed).select("lookup_id", "position", "aoguid", "aolevel", "formatted")
 
 
 def houses_of_guid(spark: SparkSession, root: str) -> DataFrame:

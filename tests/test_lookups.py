@@ -49,3 +49,9 @@ def test_descendants_are_walked_once_per_object(spark, seen):
     check(resolution.descendants_of_guid(spark, "").select("lookup_id", "aoguid", "depth"),
           {0: [("p1", 1), ("s1", 1), ("s2", 1), ("s4", 2)]})
     assert seen == [2]
+
+
+def test_children_are_ordered_once_per_object(spark, seen):
+    check(resolution.children_of_guid(spark, "").select("lookup_id", "position", "aoguid"),
+          {0: [(1, "s2"), (2, "p1"), (3, "s1")]})
+    assert seen == [3]
