@@ -112,13 +112,14 @@ def children_of_guid(spark: SparkSession, root: str) -> DataFrame:
 def houses_of_guid(spark: SparkSession, root: str) -> DataFrame:
     """Distinct houses of each requested object in house-number order."""
     reg = Registry(spark, root)
-    starts = _active_lookups(reg)
-    rows = (starts.join(reg.distinct_houses, "aoguid")
-            .select("lookup_id", "regioncode", "housenum", "buildnum", "strucnum",
+    lookups = _active_lookups(reg)
+    rows = (lookups.select("aoguid").distinct().join(reg.distinct_houses, "aoguid")
+            .select(F.col("aoguid").alias("start"), "regioncode", "housenum", "buildnum", "strucnum",
                     house_label(F.col("housenum"), F.col("buildnum"), F.col("strucnum")).alias("label"),
                     house_sort_key(F.col("housenum")).alias("sort_key")))
     keys = ["sort_key", "label", "housenum", "buildnum", "strucnum", "regioncode"]
-    return positions_within(rows, ["lookup_id"], [F.asc_nulls_last(c) for c in keys], keys).select(
+    placed = positions_within(rows, ["start"], [F.asc_nulls_last(c) for c in keys], keys)
+    return _for_each_lookup(lookups, placed).select(
         "lookup_id", "position", "regioncode", "housenum", "buildnum", "strucnum", "label", "sort_key")
 
 

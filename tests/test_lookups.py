@@ -55,3 +55,9 @@ def test_children_are_ordered_once_per_object(spark, seen):
     check(resolution.children_of_guid(spark, "").select("lookup_id", "position", "aoguid"),
           {0: [(1, "s2"), (2, "p1"), (3, "s1")]})
     assert seen == [3]
+
+
+def test_houses_are_ordered_once_per_object(spark, seen):
+    rows = resolution.houses_of_guid(spark, "").select("lookup_id", "position", "housenum")
+    check(rows, {1: [(1, "2"), (2, "2"), (3, "007"), (4, "10"), (5, ""), (6, "7А"), (7, "100000")]})
+    assert seen == [7]
