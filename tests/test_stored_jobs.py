@@ -100,3 +100,14 @@ def test_stored_postings_answer_any_pattern(spark, small, postings, pattern):
     got = batch.trigram_search(spark, small, pattern, folder=postings)
     texts = spark.read.parquet(f"{postings}/texts")
     assert _rows(got, got.columns) == _rows(pattern_filter(texts, pattern), got.columns)
+
+
+def test_postings_store_each_text_once_per_file(spark, monkeypatch):
+    # Made up for the test: texts that nothing compresses, each with over a hundred trigrams.
+    digest = F.concat(*[F.sha2(F.concat(F.lit(i), F.col("id").cast("string")), 256) for i in range(3)])
+    texts = spark.range(10_000).select(F.lit("address_search").alias("table_name"), F.lit("a").alias("aoguid"), digest.alias("search_name"))
+    monkeypatch.setattr(batch, "_table_texts", lambda registry: texts)
+    folder = new_store(spark, "postings-test")
+    assert batch.trigram_postings(spark, "", folder).count() > 1_000_000
+    size = sum(os.path.getsize(f"{folder}/trigrams/{name}") for name in os.listdir(f"{folder}/trigrams"))
+    assert size < 5 * 10_000 * 192
