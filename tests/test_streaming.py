@@ -80,3 +80,11 @@ def test_stream_answers_each_request_once(spark, data_dir):
     got = Counter(tuple(canonical(r[c]) for c in cols) for r in answers.collect())
     want = Counter(tuple(canonical(r[c]) for c in cols) for r in expected.collect())
     assert got == want
+
+
+def test_waiting_files_share_a_batch(spark, data_dir):
+    work = new_store(spark, "files-test")
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "search_requests.parquet"))
+    _link(_land(spark, raw, f"{work}/parts", 6), f"{work}/landing")
+    request_stream.request_window_counts(spark, "", source=f"{work}/landing", folder=f"{work}/job").collect()
+    assert spark.read.parquet(f"{work}/job/out/_commits").count() <= 2  # the last one only closes windows
