@@ -6,9 +6,10 @@ records are first staged (exactly once per micro-batch), and a release is
 applied only when it is complete: when records of a later release have
 arrived, or when the input ends.  Applying a release writes its loaded rows to
 a fresh folder and then a ledger row that names the batches it was built
-from. When more records of an applied release arrive, it is built again from
-all its batches and the newest ledger row counts. So a stop at any point, even
-in the middle of a release, neither repeats nor loses a record.
+from. When more records of applied releases arrive, these are built again from
+all their batches, together and once, when the input ends; the newest ledger
+row counts. So a stop at any point, even in the middle of a release, neither
+repeats nor loses a record.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from gazetteer.operators import loading
 from gazetteer.plans.registry_sql import REGISTRY_CTES
 from gazetteer.session import new_store
 from gazetteer.sources.tables import write_partitioned
-from gazetteer.streaming.requests import table_files
+from gazetteer.streaming.requests import BATCH_BYTES, table_files
 from gazetteer.streaming.sink import BatchLog
 
 _TABLES = {
@@ -62,31 +63,34 @@ class ReleaseIngest:
         self.apply(final=False)
 
     def apply(self, final: bool) -> None:
-        """Apply every complete release that has batches not applied yet, in release order.
+        """Apply, in one job, every complete release that has batches not applied yet.
 
-        Only the list of releases per batch is read to find them; a release's
-        own records are then read through the filter on release_id.
+        While records arrive, only releases without any applied records count; ``final`` also takes
+        the last release and applied ones that got more. Only the list of releases per batch is
+        read to find them; their own records are then read through the filter on release_id.
         """
         marks = self.stage.read("releases", "release_id bigint, batch bigint")
         seen = {r[0]: sorted(r[1]) for r in marks.groupBy("release_id").agg(F.collect_set("batch")).collect()}
-        complete = sorted(seen) if final else sorted(seen)[:-1]
         done = self.newest()
-        staged = self.stage.read("rows", self.raw_schema)
+        waiting = ([r for r in sorted(seen) if r not in done or done[r][1] != seen[r]] if final
+                   else [r for r in sorted(seen)[:-1] if r not in done])
+        if not waiting:
+            return
         classify, loaded = _TABLES[self.table]
-        for r in complete:
-            if r in done and done[r][1] == seen[r]:
-                continue
-            rows = loaded(classify(staged.filter(F.col("release_id") == r)))
-            path = f"{self.folder}/{self.table}/release-{r}/attempt-{uuid.uuid4().hex[:12]}"
-            write_partitioned(rows, path)
-            (self.spark.createDataFrame([(r, path, seen[r])], "release_id bigint, path string, batches array<bigint>")
-             .withColumn("committed_at", F.current_timestamp())
-             .write.mode("append").parquet(f"{self.folder}/ledger/{self.table}"))
+        rows = loaded(classify(self.stage.read("rows", self.raw_schema).filter(F.col("release_id").isin(waiting))))
+        path = f"{self.folder}/{self.table}/attempt-{uuid.uuid4().hex[:12]}"
+        write_partitioned(rows, path)
+        (self.spark.createDataFrame([(r, path, seen[r]) for r in waiting], "release_id bigint, path string, batches array<bigint>")
+         .coalesce(1).withColumn("committed_at", F.current_timestamp())
+         .write.mode("append").parquet(f"{self.folder}/ledger/{self.table}"))
 
     def stored(self, schema) -> DataFrame:
         """Loaded rows of every applied release (its newest commit)."""
-        frames = [self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-                  for path, _ in self.newest().values()]
+        releases = {}
+        for release, (path, _) in self.newest().items():
+            releases.setdefault(path, []).append(release)
+        frames = [self.spark.read.schema(schema).parquet(path).filter(F.col("release_id").isin(of)).select(*schema.fieldNames())
+                  for path, of in releases.items()]
         return loading.union_all(frames) if frames else self.spark.createDataFrame([], schema)
 
 
@@ -103,7 +107,7 @@ def release_stream_ingest(spark: SparkSession, root: str, folder: str | None = N
     for table, source in sources.items():
         raw_schema = spark.read.parquet(source).schema
         ingest = ReleaseIngest(spark, folder, table, raw_schema)
-        query = (spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", 1).parquet(source)
+        query = (spark.readStream.schema(raw_schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
                  .writeStream.option("checkpointLocation", f"{folder}/_checkpoint/{table}")
                  .foreachBatch(ingest.stage_batch).trigger(availableNow=True).start())
         query.awaitTermination()

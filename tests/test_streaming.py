@@ -8,11 +8,13 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gazetteer.operators import loading
 from gazetteer.plans.batch import answer_requests
 from gazetteer.plans.registry import Registry
 from gazetteer.plans.requests import distinct_requests
 from gazetteer.plans.storage import numbered_search_tables
 from gazetteer.session import new_store
+from gazetteer.streaming import releases as release_stream
 from gazetteer.streaming import requests as request_stream
 from tests.compare import canonical
 
@@ -88,3 +90,15 @@ def test_waiting_files_share_a_batch(spark, data_dir):
     _link(_land(spark, raw, f"{work}/parts", 6), f"{work}/landing")
     request_stream.request_window_counts(spark, "", source=f"{work}/landing", folder=f"{work}/job").collect()
     assert spark.read.parquet(f"{work}/job/out/_commits").count() <= 2  # the last one only closes windows
+
+
+def test_releases_that_get_more_records_are_built_again_once(spark, data_dir):
+    work = new_store(spark, "ingest-test")
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "house.parquet"))
+    ingest = release_stream.ReleaseIngest(spark, work, "house", raw.schema)
+    for i in range(3):
+        ingest.stage_batch(raw.filter(F.pmod(F.xxhash64("houseid"), F.lit(3)) == i), i)
+    ingest.apply(final=True)
+    loaded = loading.house_load(raw)
+    assert ingest.stored(loaded.schema).exceptAll(loaded).isEmpty() and loaded.exceptAll(ingest.stored(loaded.schema)).isEmpty()
+    assert spark.read.parquet(f"{work}/ledger/house").select("path").distinct().count() <= 3
