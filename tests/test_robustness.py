@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gazetteer.functions.patterns import lone_backslash, matches_literal
+from gazetteer.operators import pattern_index
 from gazetteer.operators.hierarchy import HierarchyTooDeep, descendant_walk
 from gazetteer.operators.ordering import ordered_positions
 from gazetteer.operators.pattern_index import PatternMatches, analyse_keys, index_texts, pattern_key
@@ -88,6 +89,28 @@ def test_pattern_matches_equal_a_scan(spark):
         assert first.get(key, []) == list(enumerate(hits, 1))[:None if pattern == "%" else 4], pattern
 
 
+@pytest.mark.parametrize("first_rows", [2, 1 << 14])
+def test_first_matches_across_parts_and_stretches(spark, monkeypatch, first_rows):
+    monkeypatch.setattr(pattern_index, "FIRST_ROWS", first_rows)
+    texts = ["г Мира, ул Мира, д 1", "г Мира, г Мира", "а,, б", "а, , б", ", ", ",", " ", "ул Мира,", " мира", "Лес, д 12"] * 3 + ["Редкая, д 1"]
+    patterns = ["%мира%", "% мира%", "%мира,%", "%, %", "%,%", "% %", "%а, д 1%", "%мира, ул%", "%мира_ул%", ", ", ",", "а, , б", "%,, %", "%, , %", "%редкая%", "%"]
+    table = spark.createDataFrame([(i << 12, t) for i, t in enumerate(texts)], "row_id long, search_name string")
+    keys = spark.createDataFrame([(p,) for p in patterns], "key string")
+    found = PatternMatches(index_texts(table, new_store(spark, "index")), keys)
+    counts, first = {r.key: r.n for r in found.counts("n").collect()}, {}
+    for r in sorted(found.first(keys.withColumn("limit", F.when(F.col("key") != "% %", 5))).collect(), key=lambda r: r.pos):
+        first.setdefault(r.key, []).append((r.pos, r.row_id))
+    for key in patterns:
+        hits = [r.row_id for r in table.filter(matches_literal(F.col("search_name"), key)).orderBy("row_id").collect()]
+        assert counts.get(key, 0) == len(hits), key
+        assert first.get(key, []) == list(enumerate(hits, 1))[:None if key == "% %" else 5], key
+
+
+def test_index_lists_shared_parts_once(spark):
+    rows = spark.range(2_000).select(F.col("id").alias("row_id"), F.concat(F.lit("Город, улица Лесная, д "), F.col("id") % 10).alias("search_name"))
+    assert index_texts(rows, new_store(spark, "index")).postings.count() < 200
+
+
 def test_large_region_is_written_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:
