@@ -106,6 +106,16 @@ def test_first_matches_across_parts_and_stretches(spark, monkeypatch, first_rows
         assert first.get(key, []) == list(enumerate(hits, 1))[:None if key == "% %" else 5], key
 
 
+def test_first_matches_as_of_a_release(spark, monkeypatch):
+    monkeypatch.setattr(pattern_index, "FIRST_SPANNED_ROWS", 4)
+    rows = [(i, "г Мира, ул Мира", i % 3 + 1, i % 3 + 1 + i % 2) for i in range(30)]
+    table = spark.createDataFrame(rows, "row_id long, search_name string, since long, until long")
+    keys = spark.createDataFrame([("%мира%", r, 4) for r in (1, 2, 3, 4, 5)], "key string, release long, limit int")
+    found = PatternMatches(index_texts(table, new_store(spark, "index")), keys.select("key", "release")).first(keys)
+    expected = {(r, pos, i) for r in (1, 2, 3, 4, 5) for pos, i in enumerate([i for i, _, since, until in rows if since <= r <= until][:4], 1)}
+    assert sorted((r.release, r.pos, r.row_id) for r in found.collect()) == sorted(expected)
+
+
 def test_index_lists_shared_parts_once(spark):
     rows = spark.range(2_000).select(F.col("id").alias("row_id"), F.concat(F.lit("Город, улица Лесная, д "), F.col("id") % 10).alias("search_name"))
     assert index_texts(rows, new_store(spark, "index")).postings.count() < 200
