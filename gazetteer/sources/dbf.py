@@ -37,6 +37,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 
 # Records per input partition.
 RECORDS_PER_SPLIT = 200_000
+RECORDS_PER_BATCH = 10_000  # decoded at a time; decoded values take many times the bytes of the file
 
 
 @dataclass(frozen=True)
@@ -253,13 +254,13 @@ class DbfReader(DataSourceReader):
     def read(self, partition: DbfPartition | None):
         if partition is None:  # Spark's only partition where no file has records
             return
-        header = read_header(partition.path)
+        header, name = read_header(partition.path), partition.path.rpartition("/")[2]
         filesystem, local = _filesystem(partition.path)
         with filesystem.open_input_file(local) as f:
             f.seek(header.header_length + partition.first * header.record_length)
-            buf = f.read(partition.count * header.record_length)
-        name = partition.path.rpartition("/")[2]
-        yield aligned(decode(buf, header, self.encoding, name, self.include_deleted), self.schema)
+            for first in range(0, partition.count, RECORDS_PER_BATCH):
+                buf = f.read(min(RECORDS_PER_BATCH, partition.count - first) * header.record_length)
+                yield aligned(decode(buf, header, self.encoding, name, self.include_deleted), self.schema)
 
 
 class DbfDataSource(DataSource):
