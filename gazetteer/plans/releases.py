@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.operators import loading
 from gazetteer.operators.common import stored
-from gazetteer.operators.search_tables import ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS
+from gazetteer.operators.search_tables import ADDRESS_SEARCH_COLUMNS, HOUSE_SEARCH_COLUMNS, house_search_build
 from gazetteer.plans.registry import Registry
 from gazetteer.plans.registry_sql import REGISTRY_CTES
 from gazetteer.plans.storage import read_stored, write_search_tables
@@ -163,17 +163,20 @@ def incremental_path_refresh(spark: SparkSession, root: str, release_id: int | N
 
 
 def search_json_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write both search tables as JSON lines and return (table_name, aoguid, json).
+    """Write both search tables as gzipped JSON lines and return (table_name, aoguid, json).
 
-    Keys keep the registry's order and NULL fields are written as null.
+    Keys keep the registry's order and NULL fields are written as null. House lines repeat their address, which fills
+    most of an uncompressed file.
     """
     folder = new_store(spark, "export")
     reg = Registry(spark, root)
     doc = F.to_json(F.struct("search_name", "addr_strucs", "house_struc"), {"ignoreNullFields": "false"})
+    # The lines are made twice, for the files and for the result, from tables that are built once.
+    addresses, houses = stored(reg.address_search, "addresses"), stored(reg.distinct_houses, "houses")
     frames = []
-    for name, table in (("address_search", reg.address_search), ("house_search", reg.house_search)):
+    for name, table in (("address_search", addresses), ("house_search", house_search_build(addresses, houses))):
         rows = table.select(F.lit(name).alias("table_name"), "aoguid", doc.alias("json"))
-        rows.select("json").write.mode("overwrite").text(f"{folder}/{name}")
+        rows.select("json").write.mode("overwrite").text(f"{folder}/{name}", compression="gzip")
         frames.append(rows)
     return loading.union_all(frames)
 

@@ -95,6 +95,17 @@ def test_json_export_keeps_key_order_and_nulls(spark, small):
             assert list(doc["house_struc"]) == ["aoguid", "housenum", "buildnum", "strucnum"]
 
 
+def test_json_files_are_compressed_lines_of_the_result(spark, small, monkeypatch):
+    folder = new_store(spark, "export-test")
+    monkeypatch.setattr(releases, "new_store", lambda spark, name: folder)
+    out = releases.search_json_export(spark, small).collect()
+    for table in ("address_search", "house_search"):
+        lines = Counter(r["json"] for r in out if r["table_name"] == table)
+        assert Counter(r["value"] for r in spark.read.text(f"{folder}/{table}").collect()) == lines
+        size = sum(os.path.getsize(f"{folder}/{table}/{name}") for name in os.listdir(f"{folder}/{table}"))
+        assert size < sum(len(line.encode()) * n for line, n in lines.items()) / 3
+
+
 @pytest.mark.parametrize("pattern", ["%ул мира%", "%а_и%", "%о%", "нет такого", None])
 def test_stored_postings_answer_any_pattern(spark, small, postings, pattern):
     got = batch.trigram_search(spark, small, pattern, folder=postings)
